@@ -49,6 +49,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def state_dir(spark: SparkSession) -> str:
+    """Folder for job state and scratch tables: the session's checkpoint folder.
+
+    On a local master without one (development runs), a fresh temporary folder is set; on a
+    cluster the setting is required, since a machine-local folder would not survive a lost executor.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        return use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shelfline-state-"))
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+
+
 def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
     """Set the checkpoint folder only where the session has none (as in tests)."""
     current = spark.conf.get("spark.checkpoint.dir", None)
