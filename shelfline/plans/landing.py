@@ -135,7 +135,7 @@ def union_all_catalog_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_product_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line's status: blank, header, short, bad_id, bad_type, bad_price or valid."""
-    return classify_lines(landing_lines(spark, folder)).select("line_id", "status")
+    return classify_lines(landing_lines(spark, folder), ["line_id"]).select("line_id", "status")
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,7 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per file and status, every delivery counted."""
-    statuses = classify_lines(landing_lines(spark, folder).select("file_name", "value"))
+    statuses = classify_lines(landing_lines(spark, folder), ["file_name"])
     return statuses.groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -41,8 +41,45 @@ def _fields(value: Column) -> Column:
     return F.split(value, ",")
 
 
+def parse_once(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """The landed columns in ``keep`` plus the parse of ``value``, computed once per line.
+
+    Adds ``blank``, ``header``, ``n_fields`` and the leniently typed ``product_id``,
+    ``product_name``, ``product_type_id`` and ``price`` (null when missing or malformed). The
+    parse is emitted by a one-row generator: a later filter on its results cannot be pushed
+    below it and re-evaluated, so each line is split, trimmed and cast exactly once.
+    """
+    parts = _fields(F.col("value"))
+    split = lines.select(*keep, "value", F.size(parts).alias("__n"),
+                         *[trim_control(field(parts, i)).alias(f"__f{i}") for i in (1, 2, 3, 4)])
+    t1, t2, t3, t4 = (F.col(f"__f{i}") for i in (1, 2, 3, 4))
+    parsed = F.struct(
+        is_blank("value").alias("blank"),
+        F.col("value").contains(PRODUCT_HEADER).alias("header"),
+        F.col("__n").alias("n_fields"),
+        parse_integer(t1, "bigint").alias("product_id"),
+        t2.alias("product_name"),
+        parse_integer(t3, "int").alias("product_type_id"),
+        parse_integer(t4, "int").alias("price"),
+    )
+    return split.select(*keep, "value", F.inline(F.array(parsed)))
+
+
+def status_of_parsed() -> Column:
+    """Status from the columns of ``parse_once``; the first rule that applies wins."""
+    return (
+        F.when(F.col("blank"), F.lit(STATUS_BLANK))
+        .when(F.col("header"), F.lit(STATUS_HEADER))
+        .when(F.col("n_fields") < 4, F.lit(STATUS_SHORT))
+        .when(F.col("product_id").isNull(), F.lit(STATUS_BAD_ID))
+        .when(F.col("product_type_id").isNull(), F.lit(STATUS_BAD_TYPE))
+        .when(F.col("price").isNull(), F.lit(STATUS_BAD_PRICE))
+        .otherwise(F.lit(STATUS_VALID))
+    )
+
+
 def line_status(value: Column | str = "value") -> Column:
-    """Status of one landed line; the first rule that applies wins."""
+    """Status of one landed line as a single column expression (for use inside other projections)."""
     value = F.col(value) if isinstance(value, str) else value
     parts = _fields(value)
     return (
@@ -62,27 +99,17 @@ def is_data_line(value: Column | str = "value") -> Column:
     return ~is_blank(value) & ~value.contains(PRODUCT_HEADER)
 
 
-def typed_fields(value: Column | str = "value") -> list[Column]:
-    """Fields 1-4 trimmed and typed leniently: a missing or malformed field is null."""
-    value = F.col(value) if isinstance(value, str) else value
-    parts = _fields(value)
-    return [
-        parse_integer(trim_control(field(parts, 1)), "bigint").alias("product_id"),
-        trim_control(field(parts, 2)).alias("product_name"),
-        parse_integer(trim_control(field(parts, 3)), "int").alias("product_type_id"),
-        parse_integer(trim_control(field(parts, 4)), "int").alias("price"),
-    ]
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every landed line with its ``status``."""
-    return lines.withColumn("status", line_status("value"))
+def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Landed lines (columns in ``keep``, all by default) with the parse and their ``status``."""
+    keep = [c for c in (keep if keep is not None else lines.columns) if c != "value"]
+    return parse_once(lines, keep).withColumn("status", status_of_parsed())
 
 
 def parse_lines_lenient(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every data line (not blank, not a header) with typed fields; bad values become null."""
     keep = keep if keep is not None else ["line_id", "file_name"]
-    return lines.filter(is_data_line("value")).select(*keep, *typed_fields("value"))
+    return (parse_once(lines, keep).filter(~F.col("blank") & ~F.col("header"))
+            .select(*keep, *PRODUCT_COLUMNS))
 
 
 def product_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -91,12 +118,14 @@ def product_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Invalid lines are left out; ``quarantine_lines`` returns them.
     """
     keep = keep if keep is not None else ["line_id", "snapshot_date", "file_name", "line_no", "loaded_at"]
-    return (lines.filter(line_status("value") == STATUS_VALID)
-            .select(*keep, *typed_fields("value")))
+    valid = (~F.col("blank") & ~F.col("header") & (F.col("n_fields") >= 4) & F.col("product_id").isNotNull()
+             & F.col("product_type_id").isNotNull() & F.col("price").isNotNull())
+    return parse_once(lines, keep).filter(valid).select(*keep, *PRODUCT_COLUMNS)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Data lines that fail to parse, with where they came from and why."""
-    return (classify_lines(lines)
+    keep = ["line_id", "file_name", "line_no"]
+    return (classify_lines(lines, keep)
             .filter(~F.col("status").isin(STATUS_VALID, STATUS_BLANK, STATUS_HEADER))
             .select("line_id", "file_name", "line_no", "value", "status"))
