@@ -10,3 +10,18 @@ The package is a set of plain functions from DataFrames to DataFrames:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers running its UDFs need not
+    have the package installed (on a cluster, shipping it with --py-files works as well)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
