@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import render_fields, starts_with_ignore_case, trim_control
+from shelfline.functions.text import render_fields
 from shelfline.operators import aggregates as agg
-from shelfline.operators import joins
+from shelfline.operators import joins, rows
 from shelfline.sources.tables import catalog_products, catalog_types
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "product_type_id", "price"]
@@ -62,8 +62,7 @@ def catalog_above_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_prefix_filter(spark: SparkSession, folder: str, prefix: str = "rice") -> DataFrame:
     """Rows whose trimmed name starts with ``prefix``, ignoring case."""
-    products = catalog_products(spark, folder)
-    return products.filter(starts_with_ignore_case(trim_control("product_name"), prefix))
+    return rows.filter_prefix(catalog_products(spark, folder), "product_name", prefix)
 
 
 def catalog_split_by_price(spark: SparkSession, folder: str, threshold: int = SPLIT_PRICE) -> DataFrame:
@@ -99,6 +98,16 @@ def price_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_products(spark, folder).select("product_id", F.col("price").cast("string").alias("price_text"))
 
 
+def key_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows keyed by type id: (key, value) with the whole row as the value."""
+    return rows.key_by(catalog_products(spark, folder), KEY, "int")
+
+
+def flat_map_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's price as a one-item list, flattened: one price row per catalogue row."""
+    return rows.flat_map_values(catalog_products(spark, folder), F.array("price"), "price", ["product_id"])
+
+
 def _types_join(spark: SparkSession, folder: str, how: str) -> DataFrame:
     out = joins.dimension_join(catalog_types(spark, folder), catalog_products(spark, folder), KEY, how)
     return out.select(*JOINED_COLUMNS)

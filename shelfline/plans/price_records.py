@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.json import json_integer, json_number, json_string, parse_json
 from shelfline.functions.time import hours_between, parse_iso_utc, utc_date
 from shelfline.operators import joins
+from shelfline.operators.rows import drop_incomplete
 from shelfline.sources.tables import catalog_products, catalog_types, price_records
 
 LATE_AFTER_HOURS = 24.0
@@ -48,7 +49,7 @@ def dedupe_price_records(spark: SparkSession, folder: str) -> DataFrame:
 def extract_user_prices(spark: SparkSession, folder: str) -> DataFrame:
     """(user_id, price) of every record holding both, repeats kept."""
     parsed = parse_price_records(price_records(spark, folder), ["user_id", "price"])
-    return parsed.filter(F.col("user_id").isNotNull() & F.col("price").isNotNull()).select("user_id", "price")
+    return drop_incomplete(parsed, "user_id", "price").select("user_id", "price")
 
 
 def user_price_totals(spark: SparkSession, folder: str) -> DataFrame:
