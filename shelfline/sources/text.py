@@ -57,7 +57,7 @@ def load_typed(lines: DataFrame, schema: StructType, sep: str = ",", strict: boo
             typed = F.when(bad, F.raise_error(F.concat(F.lit(f"cannot read field {f.name} of line: "),
                                                        F.col(column)))).otherwise(typed)
         cols.append(typed.cast(f.dataType).alias(f.name))
-    return lines.select(*(keep or []), *cols) if n else lines
+    return lines.select(*cols, *(keep or [])) if n else lines
 
 
 def load_raw_fields(lines: DataFrame, names: list[str], sep: str = ",", column: str = "value") -> DataFrame:
