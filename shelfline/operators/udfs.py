@@ -67,22 +67,26 @@ def udaf_combine(df: DataFrame, column: str, partial: Callable[[pd.Series], obje
 
 
 def udf_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None, salt_buckets: int = 64,
-                  salt_of: Column | None = None) -> DataFrame:
+                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """Apply ``fn`` to each key group as one pandas DataFrame.
 
-    With ``combine``, a hot key is split: ``fn`` runs on each (key, salt) slice, and ``combine``
-    merges a key's partial results (which must be rows of ``schema``). Without it, a key's whole
-    group meets in one task; use that only for groups of bounded size.
+    With ``combine``, ``fn`` first runs map-side on each key's slice of every input batch, and
+    ``combine`` then merges a key's partial results (rows of ``schema``) after the shuffle. Only
+    the partials move, one per key per batch, so a key holding a third of the table is reduced
+    in every task before it meets in one. Without ``combine`` a key's whole group meets in one
+    task; use that only for groups of bounded size.
     """
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
-    # A deterministic salt (row content and input split), so a recomputed task routes every row
-    # to the same slice as before.
-    salt = salt_of if salt_of is not None else F.pmod(
-        F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()), F.lit(salt_buckets)).cast("int")
-    partials = df.withColumn("__salt", salt).groupBy(*keys, "__salt").applyInPandas(
-        lambda pdf: fn(pdf.drop(columns=["__salt"])), schema)
+    out_columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                parts = [fn(group) for _, group in batch.groupby(keys, dropna=False, sort=False)]
+                yield pd.concat(parts, ignore_index=True)[out_columns]
+
+    partials = df.mapInPandas(partial, schema)
     return partials.groupBy(*keys).applyInPandas(combine, schema)
 
 

@@ -88,8 +88,8 @@ def udf_totals_per_type(spark: SparkSession, folder: str) -> DataFrame:
     """Total price per type row by a per-group Python function, 0.0 for empty types
     (twin of ``catalog_total_per_type``).
 
-    Each (type, salt) slice is summed in pandas and the slices are combined per type, so a type
-    holding a large share of the catalogue is spread over many tasks.
+    Each batch's slice of a type is summed in pandas map-side and the partial sums are combined
+    per type, so a type holding a large share of the catalogue is reduced in every task first.
     """
     products = (catalog_products(spark, folder).filter(F.col("product_type_id").isNotNull())
                 .select("product_type_id", F.col("price").cast("double").alias("total_price")))

@@ -35,20 +35,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelf
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
-
-    Jobs that cut lineage or keep state write below this folder. It must be set on the cluster;
-    tests set their own with ``use_checkpoint_dir``.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
-    return path.rstrip("/")
-
-
 def state_dir(spark: SparkSession) -> str:
     """Folder for job state and scratch tables: the session's checkpoint folder.
 
