@@ -72,9 +72,8 @@ def catalog_split_by_price(spark: SparkSession, folder: str, threshold: int = SP
 
 def stamp_catalog_rows(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Upper-cased names and the run date stamped as yyyyMMdd."""
-    return catalog_products(spark, folder).select(
-        "product_id", F.upper("product_name").alias("product_name"), "price",
-        F.date_format(F.lit(run_date), "yyyyMMdd").alias("inserted_date"))
+    products = catalog_products(spark, folder).select("product_id", "product_name", "price")
+    return rows.derive_columns(products, "product_name", "inserted_date", run_date)
 
 
 def route_labels(spark: SparkSession) -> DataFrame:
@@ -95,7 +94,7 @@ def render_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each price as plain decimal text (null stays null)."""
-    return catalog_products(spark, folder).select("product_id", F.col("price").cast("string").alias("price_text"))
+    return rows.to_text(catalog_products(spark, folder), "price", "price_text", keep=["product_id"])
 
 
 def key_by_type(spark: SparkSession, folder: str) -> DataFrame:

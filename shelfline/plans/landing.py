@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import field, parse_decimal_number, starts_with_ignore_case, trim_control
 from shelfline.operators import aggregates as agg
 from shelfline.operators import joins
-from shelfline.operators.snapshots import latest_per_key
+from shelfline.operators.snapshots import latest_per_key, tag_source, union_all
 from shelfline.plans.catalog import DEFAULT_RUN_DATE, KEY, SPLIT_PRICE
 from shelfline.sources.product_lines import (
     classify_lines, is_data_line, parse_lines_lenient, product_lines, quarantine_lines,
@@ -124,13 +124,13 @@ def split_by_price(spark: SparkSession, folder: str, threshold: int = SPLIT_PRIC
 def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines of every file and delivery, each tagged with its file name."""
     lines = valid_lines(spark, folder, ["file_name"])
-    return lines.select(*PRODUCT_COLUMNS, F.col("file_name").alias("source"))
+    return tag_source(lines, F.col("file_name")).select(*PRODUCT_COLUMNS, "source")
 
 
 def union_all_catalog_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The typed catalogue (source 'catalog') stacked with every valid line (source file name)."""
-    catalog = catalog_products(spark, folder).select(*PRODUCT_COLUMNS, F.lit("catalog").alias("source"))
-    return catalog.unionByName(union_snapshots(spark, folder))
+    catalog = tag_source(catalog_products(spark, folder).select(*PRODUCT_COLUMNS), "catalog")
+    return union_all([catalog, union_snapshots(spark, folder)])
 
 
 def validate_product_lines(spark: SparkSession, folder: str) -> DataFrame:

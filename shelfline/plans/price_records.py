@@ -101,11 +101,12 @@ def collect_user_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_prices_to_products(spark: SparkSession, folder: str) -> DataFrame:
     """Records joined to catalogue rows on ProductId = product_id; repeats on both sides multiply."""
-    recs = parse_price_records(price_records(spark, folder), ["product_id", "price"]).filter(
-        F.col("product_id").isNotNull())
+    recs = (parse_price_records(price_records(spark, folder), ["product_id", "price"])
+            .filter(F.col("product_id").isNotNull())
+            .select("record_id", F.col("product_id").alias("record_product_id"), F.col("price").alias("paid_price")))
     products = catalog_products(spark, folder).select("product_id", "product_name", F.col("price").alias("list_price"))
-    return recs.join(products, "product_id", "inner").select(
-        "record_id", "product_id", "product_name", "list_price", F.col("price").alias("paid_price"))
+    return joins.join_on_fields(recs, products, "record_product_id", "product_id").select(
+        "record_id", "product_id", "product_name", "list_price", "paid_price")
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
