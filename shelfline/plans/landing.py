@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import field, parse_decimal_number, starts_with_ignore_case, trim_control
 from shelfline.operators import aggregates as agg
 from shelfline.operators import joins
+from shelfline.operators.ordered import previous_in_order
 from shelfline.operators.snapshots import latest_per_key, tag_source, union_all
 from shelfline.plans.catalog import DEFAULT_RUN_DATE, KEY, SPLIT_PRICE
 from shelfline.sources.product_lines import (
@@ -218,32 +219,37 @@ def snapshot_diff(spark: SparkSession, folder: str, old: dt.date = dt.date(2026,
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every line whose price differs from the product's previous line (date, file, line order).
 
-    Exact copies of a re-delivered file are collapsed first; a copy never changes a price.
+    Exact copies of a re-delivered file are collapsed first; a copy never changes a price. The
+    previous line is found without a per-product window, so a product with a huge share of all
+    lines is still spread over many tasks.
     """
-    from pyspark.sql import Window
-
     lines = valid_lines(spark, folder, LINE_ORDER).select("product_id", *LINE_ORDER, "price").distinct()
-    w = Window.partitionBy("product_id").orderBy(*LINE_ORDER)
-    with_prev = lines.withColumn("old_price", F.lag("price").over(w))
-    changed = F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price"))
-    return with_prev.filter(changed).select("product_id", "snapshot_date", "old_price",
+    with_prev = previous_in_order(lines, "product_id", LINE_ORDER, ["price"])
+    changed = F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price"))
+    return with_prev.filter(changed).select("product_id", "snapshot_date", F.col("prev_price").alias("old_price"),
                                             F.col("price").alias("new_price"))
 
 
 def catalog_validity_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Versions of each product: runs of equal (name, type, price) over its appearance dates."""
-    from pyspark.sql import Window
+    """Versions of each product: runs of equal (name, type, price) over its appearance dates.
 
-    per_date = lines_per_date(valid_lines(spark, folder, LINE_ORDER))
-    w = Window.partitionBy("product_id").orderBy("snapshot_date")
-    same_as_prev = (F.lag("product_name").over(w).eqNullSafe(F.col("product_name"))
-                    & F.lag("product_type_id").over(w).eqNullSafe(F.col("product_type_id"))
-                    & F.lag("price").over(w).eqNullSafe(F.col("price"))
-                    & F.lag("snapshot_date").over(w).isNotNull())
-    starts = per_date.withColumn("__same", same_as_prev).filter(~F.col("__same"))
-    return starts.select(
-        "product_id", *VALUE_COLUMNS, F.col("snapshot_date").alias("valid_from"),
-        F.lead("snapshot_date").over(w).alias("valid_to"))
+    A version starts on a date whose values differ from the product's previous appearance; it
+    is valid until the next version starts. Both neighbours are found without per-product
+    windows: each start's predecessor start is looked up in order, then the starts are joined to
+    their successors on (product, date), a one-to-one join.
+    """
+    per_date = lines_per_date(valid_lines(spark, folder, LINE_ORDER)).select("product_id", "snapshot_date", *VALUE_COLUMNS)
+    with_prev = previous_in_order(per_date, "product_id", ["snapshot_date"], ["snapshot_date", *VALUE_COLUMNS])
+    same_as_prev = (F.col("prev_snapshot_date").isNotNull()
+                    & F.col("prev_product_name").eqNullSafe(F.col("product_name"))
+                    & F.col("prev_product_type_id").eqNullSafe(F.col("product_type_id"))
+                    & F.col("prev_price").eqNullSafe(F.col("price")))
+    starts = with_prev.filter(~same_as_prev).select("product_id", *VALUE_COLUMNS, F.col("snapshot_date").alias("valid_from"))
+    successors = previous_in_order(starts.select("product_id", "valid_from"), "product_id", ["valid_from"], ["valid_from"])
+    next_start = successors.select("product_id", F.col("prev_valid_from").alias("valid_from"),
+                                   F.col("valid_from").alias("valid_to")).filter(F.col("valid_from").isNotNull())
+    return starts.join(next_start, ["product_id", "valid_from"], "left").select(
+        "product_id", *VALUE_COLUMNS, "valid_from", "valid_to")
 
 
 def price_history_per_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,23 +295,28 @@ def approx_distinct_products_per_type(spark: SparkSession, folder: str) -> DataF
 
 
 def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product in the catalogue or the files: catalog_only, files_only, same or differs."""
+    """Per product in the catalogue or the files: catalog_only, files_only, same or differs.
+
+    Catalogue rows are left-joined to the one winning line of their product (a many-to-one join
+    whose skewed keys AQE can split) and aggregated per product; products found only in the
+    files come from an anti-join against the catalogue's distinct ids.
+    """
     merged = merged_lines(valid_lines(spark, folder, LINE_ORDER)).select(
         "product_id", *[F.col(c).alias(f"m_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("__in_files"))
-    catalog = catalog_products(spark, folder).select(*PRODUCT_COLUMNS, F.lit(True).alias("__in_catalog"))
-    pairs = catalog.join(merged, "product_id", "full")
+    catalog = catalog_products(spark, folder).select(*PRODUCT_COLUMNS)
     equal = F.coalesce((F.col("product_name") == F.col("m_product_name"))
                        & (F.col("product_type_id") == F.col("m_product_type_id"))
                        & (F.col("price") == F.col("m_price")), F.lit(False))
-    per_product = pairs.groupBy("product_id").agg(
-        F.count("__in_catalog").alias("catalog_rows"),
-        F.max(equal).alias("__any_equal"),
-        F.max("__in_files").alias("__in_files"),
-        F.max("m_price").alias("file_price"))
-    status = (F.when(F.col("catalog_rows") == 0, F.lit("files_only"))
-              .when(F.col("__in_files").isNull(), F.lit("catalog_only"))
+    in_catalog = (catalog.join(merged, "product_id", "left")
+                  .groupBy("product_id")
+                  .agg(F.count(F.lit(1)).alias("catalog_rows"), F.max(equal).alias("__any_equal"),
+                       F.max("__in_files").alias("__in_files"), F.max("m_price").alias("file_price")))
+    status = (F.when(F.col("__in_files").isNull(), F.lit("catalog_only"))
               .when(F.col("__any_equal"), F.lit("same")).otherwise(F.lit("differs")))
-    return per_product.select("product_id", status.alias("status"), "catalog_rows", "file_price")
+    files_only = (merged.join(catalog.select("product_id").distinct(), "product_id", "left_anti")
+                  .select("product_id", F.lit("files_only").alias("status"), F.lit(0).cast("bigint").alias("catalog_rows"),
+                          F.col("m_price").alias("file_price")))
+    return in_catalog.select("product_id", status.alias("status"), "catalog_rows", "file_price").unionByName(files_only)
 
 
 def new_products_per_day(spark: SparkSession, folder: str) -> DataFrame:
