@@ -16,6 +16,33 @@ JOB_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
 }
 
+MB = 1024 * 1024
+
+
+def settings_for_input(input_bytes: int, target_partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """Partition sizing for a job reading ``input_bytes``.
+
+    Shuffles start with enough partitions that each holds about ``target_partition_bytes`` of
+    the input (at least 200); AQE then coalesces small ones toward the same size instead of
+    toward the core count, and splits skewed join partitions above five times the median. File
+    splits match the target, so scan tasks and shuffle tasks have similar sizes.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 4),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a session (e.g. from ``settings_for_input``)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelfline") -> SparkSession:
     """A local session for development and tests; the web UI stays off."""

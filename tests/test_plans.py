@@ -75,3 +75,12 @@ def test_cogroup_kinds_equal_plain_joins(spark, sf001):
     assert_same_bag(spark_rows(right), spark_rows(landing.join_products(spark, sf001)), "right")
     inner = kinds.filter("join_kind = 'inner'").drop("join_kind")
     assert_same_bag(spark_rows(inner), spark_rows(landing.lookup_type_names(spark, sf001)), "inner")
+
+
+def test_settings_scale_with_input():
+    from shelfline.session import settings_for_input
+
+    small = settings_for_input(10 * 1024**3)
+    big = settings_for_input(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
