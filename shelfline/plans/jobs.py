@@ -55,66 +55,74 @@ def _out(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def run_select_products(spark: SparkSession, folder: str, out: str, run_date: dt.date = catalog.DEFAULT_RUN_DATE) -> None:
+def run_select_products(spark: SparkSession, folder: str, out: str, run_date: dt.date = catalog.DEFAULT_RUN_DATE,
+                        single_file: bool = True) -> None:
     """Stamped product lines as one file, and the invalid lines (with line_id) in quarantine."""
     landing.quarantined_lines(spark, folder).write.mode("overwrite").parquet(_out(out, "quarantine"))
     write_delimited(landing.select_products(spark, folder, run_date), _out(out, "select_products"),
-                    SELECT_HEADER, single_file=True)
+                    SELECT_HEADER, single_file=single_file)
 
 
-def run_where_products(spark: SparkSession, folder: str, out: str, prefix: str = "rice") -> None:
+def run_where_products(spark: SparkSession, folder: str, out: str, prefix: str = "rice",
+                       single_file: bool = True) -> None:
     write_delimited(landing.where_products(spark, folder, prefix), _out(out, "where_products"),
-                    SELECT_HEADER, single_file=True)
+                    SELECT_HEADER, single_file=single_file)
 
 
-def run_join_products(spark: SparkSession, folder: str, out: str) -> None:
-    write_delimited(landing.join_products(spark, folder), _out(out, "join_products"), JOIN_HEADER, single_file=True)
+def run_join_products(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
+    write_delimited(landing.join_products(spark, folder), _out(out, "join_products"),
+                    JOIN_HEADER, single_file=single_file)
 
 
-def run_cogroup_join_products(spark: SparkSession, folder: str, out: str) -> None:
+def run_cogroup_join_products(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     """Four files, one per join kind, each with a header; the inputs are read once for all four."""
     rows = landing.cogroup_join_products(spark, folder)
     kinds = ["inner", "left", "right", "full"]
-    write_routes(rows, "join_kind", {k: _out(out, f"group_{k}_join_products") for k in kinds}, JOIN_HEADER)
+    write_routes(rows, "join_kind", {k: _out(out, f"group_{k}_join_products") for k in kinds}, JOIN_HEADER,
+                 single_file=single_file)
 
 
-def run_grouped_type_listing(spark: SparkSession, folder: str, out: str) -> None:
+def run_grouped_type_listing(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     blocks = landing.grouped_type_listing(spark, folder).select("block")
-    write_lines(blocks, _out(out, "grouped_type_listing"), JOIN_HEADER, single_file=True)
+    write_lines(blocks, _out(out, "grouped_type_listing"), JOIN_HEADER, single_file=single_file)
 
 
-def run_total_price_per_type(spark: SparkSession, folder: str, out: str) -> None:
+def run_total_price_per_type(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     write_delimited(landing.total_price_per_type(spark, folder), _out(out, "total_price_per_type"),
-                    TOTALS_HEADER, single_file=True)
+                    TOTALS_HEADER, single_file=single_file)
 
 
-def run_products_above_mean_price(spark: SparkSession, folder: str, out: str) -> None:
+def run_products_above_mean_price(spark: SparkSession, folder: str, out: str,
+                                  single_file: bool = True) -> None:
     write_delimited(landing.products_above_mean_price(spark, folder), _out(out, "products_above_mean_price"),
-                    None, single_file=True)
+                    None, single_file=single_file)
 
 
-def run_lookup_type_names(spark: SparkSession, folder: str, out: str) -> None:
+def run_lookup_type_names(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     write_delimited(landing.lookup_type_names(spark, folder), _out(out, "lookup_type_names"),
-                    JOIN_HEADER, single_file=True)
+                    JOIN_HEADER, single_file=single_file)
 
 
-def run_split_by_price(spark: SparkSession, folder: str, out: str) -> None:
+def run_split_by_price(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     """partition_products-1 (price above 550) and -2 (the rest), each with a header even if empty."""
     write_routes(landing.split_by_price(spark, folder), "route",
-                 {1: _out(out, "partition_products-1"), 2: _out(out, "partition_products-2")}, PRODUCT_HEADER)
+                 {1: _out(out, "partition_products-1"), 2: _out(out, "partition_products-2")}, PRODUCT_HEADER,
+                 single_file=single_file)
 
 
-def run_catalog_split_by_price(spark: SparkSession, folder: str, out: str) -> None:
+def run_catalog_split_by_price(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     write_routes(catalog.catalog_split_by_price(spark, folder), "route",
-                 {1: _out(out, "catalog_route-1"), 2: _out(out, "catalog_route-2")}, PRODUCT_HEADER)
+                 {1: _out(out, "catalog_route-1"), 2: _out(out, "catalog_route-2")}, PRODUCT_HEADER,
+                 single_file=single_file)
 
 
 def run_validate_product_lines(spark: SparkSession, folder: str, out: str) -> None:
     landing.quarantined_lines(spark, folder).write.mode("overwrite").parquet(_out(out, "quarantine"))
 
 
-def run_render_catalog_lines(spark: SparkSession, folder: str, out: str) -> None:
-    write_lines(catalog.render_catalog_lines(spark, folder), _out(out, "catalog_lines"), PRODUCT_HEADER, single_file=True)
+def run_render_catalog_lines(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
+    write_lines(catalog.render_catalog_lines(spark, folder), _out(out, "catalog_lines"),
+               PRODUCT_HEADER, single_file=single_file)
 
 
 def run_conform_vote_records(spark: SparkSession, folder: str, out: str) -> None:
@@ -125,19 +133,19 @@ def run_dedupe_price_records(spark: SparkSession, folder: str, out: str) -> None
     price_records.dedupe_price_records(spark, folder).write.mode("overwrite").parquet(_out(out, "price_records"))
 
 
-def run_merge_snapshots(spark: SparkSession, folder: str, out: str) -> None:
+def run_merge_snapshots(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     landing.quarantined_lines(spark, folder).write.mode("overwrite").parquet(_out(out, "quarantine"))
     write_delimited(landing.merge_snapshots(spark, folder), _out(out, "merged_products"), PRODUCT_HEADER,
-                    single_file=True)
+                    single_file=single_file)
 
 
 def run_catalog_validity_ranges(spark: SparkSession, folder: str, out: str) -> None:
     landing.catalog_validity_ranges(spark, folder).write.mode("overwrite").parquet(_out(out, "catalog_history"))
 
 
-def run_current_catalog_listing(spark: SparkSession, folder: str, out: str) -> None:
+def run_current_catalog_listing(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     write_delimited(landing.current_catalog_listing(spark, folder), _out(out, "current_catalog"),
-                    JOIN_HEADER, single_file=True)
+                    JOIN_HEADER, single_file=single_file)
 
 
 def run_upsert_catalog(spark: SparkSession, folder: str, out: str, version: str) -> str:
@@ -216,32 +224,36 @@ def default_output_root(spark: SparkSession, folder: str, job: str) -> str:
     return f"{state_dir(spark)}/{job}/{tag}"
 
 
-def catalog_batch_run(spark: SparkSession, folder: str, out: str | None = None, as_of: dt.date = dt.date(2026, 2, 15),
-                      version: str | None = None, require_unique_types: bool = False) -> DataFrame:
+def catalog_batch_run(spark: SparkSession, folder: str, out: str | None = None,
+                      as_of: dt.date = dt.date(2026, 2, 15), version: str | None = None,
+                      require_unique_types: bool = False, single_file: bool = True) -> DataFrame:
     """Run every catalogue batch job over ``folder``, writing below ``out``; resumable.
 
     Jobs already recorded in the ledger are skipped, so a rerun after a stop continues where it
     left off and never writes a finished output twice. Returns the ledger: one row per job.
+    Text outputs are single files with a literal header (one writer task each); with
+    ``single_file=False`` every task writes its own part, each starting with the header.
     """
     out = out or default_output_root(spark, folder, "catalog_batch_run")
     if require_unique_types:
         catalog.require_unique_type_ids(catalog_types(spark, folder))
     version = version or as_of.strftime("%Y%m%d")
+    text = {"single_file": single_file}
     jobs = {
-        "select_products": lambda: run_select_products(spark, folder, out),
-        "where_products": lambda: run_where_products(spark, folder, out),
-        "join_products": lambda: run_join_products(spark, folder, out),
-        "cogroup_join_products": lambda: run_cogroup_join_products(spark, folder, out),
-        "grouped_type_listing": lambda: run_grouped_type_listing(spark, folder, out),
-        "total_price_per_type": lambda: run_total_price_per_type(spark, folder, out),
-        "products_above_mean_price": lambda: run_products_above_mean_price(spark, folder, out),
-        "lookup_type_names": lambda: run_lookup_type_names(spark, folder, out),
-        "split_by_price": lambda: run_split_by_price(spark, folder, out),
-        "catalog_split_by_price": lambda: run_catalog_split_by_price(spark, folder, out),
-        "render_catalog_lines": lambda: run_render_catalog_lines(spark, folder, out),
-        "merge_snapshots": lambda: run_merge_snapshots(spark, folder, out),
+        "select_products": lambda: run_select_products(spark, folder, out, **text),
+        "where_products": lambda: run_where_products(spark, folder, out, **text),
+        "join_products": lambda: run_join_products(spark, folder, out, **text),
+        "cogroup_join_products": lambda: run_cogroup_join_products(spark, folder, out, **text),
+        "grouped_type_listing": lambda: run_grouped_type_listing(spark, folder, out, **text),
+        "total_price_per_type": lambda: run_total_price_per_type(spark, folder, out, **text),
+        "products_above_mean_price": lambda: run_products_above_mean_price(spark, folder, out, **text),
+        "lookup_type_names": lambda: run_lookup_type_names(spark, folder, out, **text),
+        "split_by_price": lambda: run_split_by_price(spark, folder, out, **text),
+        "catalog_split_by_price": lambda: run_catalog_split_by_price(spark, folder, out, **text),
+        "render_catalog_lines": lambda: run_render_catalog_lines(spark, folder, out, **text),
+        "merge_snapshots": lambda: run_merge_snapshots(spark, folder, out, **text),
         "catalog_validity_ranges": lambda: run_catalog_validity_ranges(spark, folder, out),
-        "current_catalog_listing": lambda: run_current_catalog_listing(spark, folder, out),
+        "current_catalog_listing": lambda: run_current_catalog_listing(spark, folder, out, **text),
         "conform_vote_records": lambda: run_conform_vote_records(spark, folder, out),
         "dedupe_price_records": lambda: run_dedupe_price_records(spark, folder, out),
         "daily_catalog_refresh": lambda: run_daily_catalog_refresh(spark, folder, out, as_of),
@@ -263,5 +275,6 @@ def export_catalog_by_type(spark: SparkSession, folder: str, out: str | None = N
     products = catalog_products(spark, folder)
     path = _out(out, "catalog_by_type")
     export_by_type(products, path)
-    back = read_export_by_type(spark, path, "product_id bigint, product_name string, price int, product_type_id int")
+    schema = "product_id bigint, product_name string, price int, product_type_id int"
+    back = read_export_by_type(spark, path, schema)
     return back.select(*products.columns)

@@ -42,3 +42,14 @@ def test_export_by_type_reads_back_unchanged(spark, odd, scratch):
     assert os.path.isdir(f"{scratch}/export/catalog_by_type/product_type_id=__HIVE_DEFAULT_PARTITION__")
     again = jobs.export_catalog_by_type(spark, odd, f"{scratch}/export")
     assert again.count() == catalog_products(spark, odd).count()
+
+
+def test_sharded_outputs_start_each_part_with_the_header(spark, sf0001, scratch):
+    jobs.run_select_products(spark, sf0001, f"{scratch}/sharded", single_file=False)
+    parts = sorted(glob.glob(f"{scratch}/sharded/select_products/part-*"))
+    assert parts
+    for part in parts:
+        with open(part) as fh:
+            assert fh.readline().rstrip("\n") == jobs.SELECT_HEADER
+    body = sum(len(open(p).read().splitlines()) - 1 for p in parts)
+    assert body == jobs.landing.select_products(spark, sf0001).count()
