@@ -53,3 +53,12 @@ def test_sharded_outputs_start_each_part_with_the_header(spark, sf0001, scratch)
             assert fh.readline().rstrip("\n") == jobs.SELECT_HEADER
     body = sum(len(open(p).read().splitlines()) - 1 for p in parts)
     assert body == jobs.landing.select_products(spark, sf0001).count()
+
+
+def test_command_line_query_and_names(spark, sf0001, scratch):
+    from shelfline import cli
+
+    names = cli.available_queries()
+    assert {"merge_snapshots", "catalog_total_per_type", "user_price_totals", "scalar_strings"} <= set(names)
+    cli.main(["query", "--tables", sf0001, "--name", "catalog_total_per_type", "--out", f"{scratch}/q"])
+    assert spark.read.parquet(f"{scratch}/q").count() == 40
