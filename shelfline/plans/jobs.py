@@ -21,6 +21,7 @@ from shelfline.session import state_dir
 from shelfline.sources.product_lines import quarantine_lines
 from shelfline.sources.sinks import write_delimited, write_lines, write_routes
 from shelfline.sources.tables import catalog_products, catalog_types, landing_lines
+from shelfline.streaming.tables import VersionedTable
 
 # Literal headers of the delimited outputs.
 SELECT_HEADER = "ProductId, ProductName, Price, InsertedDate"
@@ -149,14 +150,14 @@ def run_current_catalog_listing(spark: SparkSession, folder: str, out: str, sing
 
 
 def run_upsert_catalog(spark: SparkSession, folder: str, out: str, version: str) -> str:
-    """Write the upserted catalogue as a new version folder and return its path.
+    """Write the upserted catalogue as a new committed version and return its path.
 
-    Readers only see a version once ``catalog_batch_run`` records it in the ledger, so the switch
-    from the old table to the new one is a single append; a rerun rewrites the same version.
+    Readers see a version only once it is committed in the table's log, so the switch from the
+    old table to the new one is a single append; a rerun of a committed version is skipped.
     """
-    path = _out(out, f"catalog/version={version}")
-    landing.upsert_catalog(spark, folder).write.mode("overwrite").parquet(path)
-    return path
+    table = VersionedTable(_out(out, "catalog"))
+    table.commit(spark, int(version), landing.upsert_catalog(spark, folder))
+    return f"{table.path}/version={int(version)}"
 
 
 def run_daily_catalog_refresh(spark: SparkSession, folder: str, out: str, as_of: dt.date) -> str:
@@ -210,12 +211,9 @@ def _record(spark: SparkSession, out: str, job: str, output: str) -> None:
 
 def current_catalog_path(spark: SparkSession, out: str) -> str | None:
     """Path of the newest committed catalogue version, or None."""
-    entries = ledger_entries(spark, out)
-    if entries is None:
-        return None
-    latest = (entries.filter(F.col("job") == "upsert_catalog")
-              .orderBy(F.col("finished_at").desc()).select("output").limit(1).collect())
-    return latest[0]["output"] if latest else None
+    table = VersionedTable(_out(out, "catalog"))
+    version = table.latest_version(spark)
+    return None if version is None else f"{table.path}/version={version}"
 
 
 def default_output_root(spark: SparkSession, folder: str, job: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.plans.price_records import parse_price_records
-from shelfline.streaming.tables import VersionedTable
+from shelfline.streaming.tables import BucketedTable
 
 RECORD_SCHEMA = "record_id bigint, received_at timestamp, payload string"
 TOTALS_SCHEMA = "user_id string, n bigint, total_price double, mean_price double"
@@ -24,8 +24,12 @@ def price_record_stream(spark: SparkSession, records_dir: str, files_per_batch:
 
 def user_totals_stream(stream: DataFrame, target_path: str, checkpoint: str, dedupe_delay: str = "2 days",
                        available_now: bool = True):
-    """Maintain (user_id, n, total_price, mean_price) in a versioned table, one version per batch."""
-    target = VersionedTable(target_path)
+    """Maintain (user_id, n, total_price, mean_price) in a bucketed table, upserted per batch.
+
+    The aggregation state holds each user's running totals; a batch emits the users it changed
+    with their full totals, which replace those users' rows.
+    """
+    target = BucketedTable(target_path, "user_id")
     priced = (parse_price_records(stream.withWatermark("received_at", dedupe_delay), ["user_id", "price"])
               .dropDuplicates(["record_id", "received_at"])
               .filter(F.col("user_id").isNotNull() & F.col("price").isNotNull()))
@@ -33,7 +37,7 @@ def user_totals_stream(stream: DataFrame, target_path: str, checkpoint: str, ded
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "n", "total_price", (F.col("total_price") / F.col("n")).alias("mean_price"))
-        target.upsert(batch.sparkSession, batch_id, rows, "user_id")
+        target.upsert(batch.sparkSession, rows)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -42,4 +46,4 @@ def user_totals_stream(stream: DataFrame, target_path: str, checkpoint: str, ded
 
 
 def read_user_totals(spark: SparkSession, target_path: str) -> DataFrame:
-    return VersionedTable(target_path).read(spark, TOTALS_SCHEMA)
+    return BucketedTable(target_path, "user_id").read(spark, TOTALS_SCHEMA)

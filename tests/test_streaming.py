@@ -6,7 +6,7 @@ import datetime as dt
 
 from shelfline.streaming import landing as landing_stream
 from shelfline.streaming import price_records as price_stream
-from shelfline.streaming.tables import VersionedTable
+from shelfline.streaming.tables import BucketedTable, VersionedTable
 from tests.tables import SCHEMAS, landed
 
 
@@ -55,6 +55,17 @@ def test_validated_stream_exactly_once(spark, scratch):
     assert ids == [1, 2, 11, 12]
 
 
+def test_bucketed_upsert_replaces_keys_and_replays_cleanly(spark, scratch):
+    table = BucketedTable(f"{scratch}/b", "user_id", buckets=4)
+    first = spark.createDataFrame([(f"u{i}", i, float(i), 1.0) for i in range(20)], price_stream.TOTALS_SCHEMA)
+    table.upsert(spark, first)
+    update = spark.createDataFrame([("u3", 9, 9.0, 1.0), ("new", 1, 1.0, 1.0)], price_stream.TOTALS_SCHEMA)
+    table.upsert(spark, update)
+    table.upsert(spark, update)
+    got = {r["user_id"]: r["n"] for r in table.read(spark, price_stream.TOTALS_SCHEMA).collect()}
+    assert len(got) == 21 and got["u3"] == 9 and got["new"] == 1 and got["u4"] == 4
+
+
 def test_replayed_batch_is_not_applied_twice(spark, scratch):
     table = VersionedTable(f"{scratch}/t")
     batch = spark.createDataFrame([("u", 1, 2.0, 2.0)], price_stream.TOTALS_SCHEMA)
