@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import maybe_broadcast
-
 
 def group_collect(df: DataFrame, key: str | list[str], value: Column | str, name: str = "values",
                   sort: bool = True) -> DataFrame:
@@ -66,10 +64,11 @@ def filter_vs_group_mean(df: DataFrame, key: str, c: str, name: str = "group_mea
     """Rows whose ``c`` is at or above the mean of ``c`` over rows of their own ``key``.
 
     Means are aggregated per key (partial aggregation, so a hot key stays cheap) and joined back;
-    no window puts a whole key into one task.
+    no window puts a whole key into one task. AQE broadcasts the means when their measured size
+    is small and otherwise splits skewed join partitions; no separate job measures them first.
     """
     means = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.avg(c).alias(name))
-    return (df.join(maybe_broadcast(means), key, "inner")
+    return (df.join(means, key, "inner")
             .filter(F.col(c) >= F.col(name))
             .select(*df.columns, name))
 

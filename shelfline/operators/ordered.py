@@ -29,14 +29,18 @@ def largest_key_rows(df: DataFrame, key: str) -> int:
 
 
 def previous_in_order(df: DataFrame, key: str, order: list[str], values: list[str], prefix: str = "prev_",
-                      partitions: int | None = None, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                      partitions: int | None = None, spread: bool | None = None,
+                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``df`` plus ``prefix + v`` for each value: the value of the row just before in ``order``
     (ascending) within the same ``key``; null for a key's first row.
 
-    Rows that tie on (key, order) are taken in an arbitrary but fixed order. With
-    ``hot_key_rows=None`` the range-partitioned path is always taken.
+    Rows that tie on (key, order) are taken in an arbitrary but fixed order. ``spread`` chooses
+    the range-partitioned path (True) or a per-key window (False); by default the largest key is
+    measured and the range path is taken when it exceeds ``hot_key_rows``.
     """
-    if hot_key_rows is not None and largest_key_rows(df, key) <= hot_key_rows:
+    if spread is None:
+        spread = largest_key_rows(df, key) > hot_key_rows
+    if not spread:
         w = Window.partitionBy(key).orderBy(*order)
         return df.select("*", *[F.lag(v).over(w).alias(f"{prefix}{v}") for v in values])
     spark = df.sparkSession

@@ -16,7 +16,7 @@ from shelfline.functions.text import field, parse_decimal_number, starts_with_ig
 from shelfline.functions.time import utc_date
 from shelfline.operators import aggregates as agg
 from shelfline.operators import joins
-from shelfline.operators.ordered import previous_in_order
+from shelfline.operators.ordered import HOT_KEY_ROWS, largest_key_rows, previous_in_order
 from shelfline.operators.snapshots import latest_per_key, tag_source, union_all
 from shelfline.plans.catalog import DEFAULT_RUN_DATE, KEY, SPLIT_PRICE
 from shelfline.sources.product_lines import (
@@ -240,13 +240,17 @@ def catalog_validity_ranges(spark: SparkSession, folder: str) -> DataFrame:
     their successors on (product, date), a one-to-one join.
     """
     per_date = lines_per_date(valid_lines(spark, folder, LINE_ORDER)).select("product_id", "snapshot_date", *VALUE_COLUMNS)
-    with_prev = previous_in_order(per_date, "product_id", ["snapshot_date"], ["snapshot_date", *VALUE_COLUMNS])
+    # Version starts are a subset of the dated rows, so one measurement decides both lookups.
+    spread = largest_key_rows(per_date, "product_id") > HOT_KEY_ROWS
+    with_prev = previous_in_order(per_date, "product_id", ["snapshot_date"], ["snapshot_date", *VALUE_COLUMNS],
+                                  spread=spread)
     same_as_prev = (F.col("prev_snapshot_date").isNotNull()
                     & F.col("prev_product_name").eqNullSafe(F.col("product_name"))
                     & F.col("prev_product_type_id").eqNullSafe(F.col("product_type_id"))
                     & F.col("prev_price").eqNullSafe(F.col("price")))
     starts = with_prev.filter(~same_as_prev).select("product_id", *VALUE_COLUMNS, F.col("snapshot_date").alias("valid_from"))
-    successors = previous_in_order(starts.select("product_id", "valid_from"), "product_id", ["valid_from"], ["valid_from"])
+    successors = previous_in_order(starts.select("product_id", "valid_from"), "product_id", ["valid_from"], ["valid_from"],
+                                   spread=spread)
     next_start = successors.select("product_id", F.col("prev_valid_from").alias("valid_from"),
                                    F.col("valid_from").alias("valid_to")).filter(F.col("valid_from").isNotNull())
     return starts.join(next_start, ["product_id", "valid_from"], "left").select(

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from shelfline.operators.ordered import previous_in_order
 
 
-@pytest.mark.parametrize("partitions,hot", [(1, None), (3, None), (13, None), (40, None), (8, 10**9), (8, 100)])
-def test_matches_window_lag(spark, partitions, hot):
+@pytest.mark.parametrize("partitions,spread,hot", [(1, True, 0), (3, True, 0), (13, True, 0), (40, True, 0),
+                                                   (8, None, 10**9), (8, None, 100), (8, False, 0)])
+def test_matches_window_lag(spark, partitions, spread, hot):
     rng = random.Random(3)
     orders = rng.sample(range(10**7), 12000)
     rows = [(k if rng.random() > 0.5 else 1, orders[k], rng.randint(0, 50)) for k in range(2000)]
     rows += [(1, orders[2000 + i], i % 7) for i in range(10000)]  # one key with most rows
     rows += [(None, 5, 1), (None, 6, 2)]
     df = spark.createDataFrame(rows, "k int, o int, v int").repartition(5)
-    got = previous_in_order(df, "k", ["o"], ["v", "o"], partitions=partitions, hot_key_rows=hot)
+    got = previous_in_order(df, "k", ["o"], ["v", "o"], partitions=partitions, spread=spread, hot_key_rows=hot)
     w = Window.partitionBy("k").orderBy("o")
     want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("o").over(w).alias("prev_o"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
@@ -28,6 +29,7 @@ def test_matches_window_lag(spark, partitions, hot):
 def test_hot_key_spreads_over_partitions(spark):
     df = spark.range(0, 5000).select(F.lit(1).alias("k"), F.col("id").alias("o"), (F.col("id") % 3).alias("v"))
     got = previous_in_order(df, "k", ["o"], ["v"], partitions=8, hot_key_rows=1000)
+    assert "rangepartitioning" in got._jdf.queryExecution().executedPlan().toString()
     parts = df.repartitionByRange(8, "k", "o").select(F.spark_partition_id().alias("p")).distinct().count()
     assert parts > 1
     assert got.filter("prev_v is null").count() == 1
