@@ -49,6 +49,8 @@ JOB_OUTPUTS = {
     "current_catalog_listing": "current_catalog",
     "conform_vote_records": "votes",
     "dedupe_price_records": "price_records",
+    "validate_product_lines": "quarantine",
+    "export_catalog_by_type": "catalog_by_type",
 }
 
 
@@ -121,6 +123,11 @@ def run_validate_product_lines(spark: SparkSession, folder: str, out: str) -> No
     landing.quarantined_lines(spark, folder).write.mode("overwrite").parquet(_out(out, "quarantine"))
 
 
+def run_export_catalog_by_type(spark: SparkSession, folder: str, out: str) -> None:
+    """The catalogue as delimited text, one folder per product type."""
+    export_by_type(catalog_products(spark, folder), _out(out, "catalog_by_type"))
+
+
 def run_render_catalog_lines(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
     write_lines(catalog.render_catalog_lines(spark, folder), _out(out, "catalog_lines"),
                PRODUCT_HEADER, single_file=single_file)
@@ -252,6 +259,8 @@ def catalog_batch_run(spark: SparkSession, folder: str, out: str | None = None,
         "merge_snapshots": lambda: run_merge_snapshots(spark, folder, out, **text),
         "catalog_validity_ranges": lambda: run_catalog_validity_ranges(spark, folder, out),
         "current_catalog_listing": lambda: run_current_catalog_listing(spark, folder, out, **text),
+        "validate_product_lines": lambda: run_validate_product_lines(spark, folder, out),
+        "export_catalog_by_type": lambda: run_export_catalog_by_type(spark, folder, out),
         "conform_vote_records": lambda: run_conform_vote_records(spark, folder, out),
         "dedupe_price_records": lambda: run_dedupe_price_records(spark, folder, out),
         "daily_catalog_refresh": lambda: run_daily_catalog_refresh(spark, folder, out, as_of),
