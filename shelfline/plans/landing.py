@@ -1,8 +1,8 @@
 """Queries over landed product snapshot lines (``landing_lines``).
 
-Every query starts from the same one-pass parse (``shelfline.sources.product_lines``): a filter
-and a projection fused into the Parquet scan stage. Types are joined by broadcasting the checked,
-small type table; the lines are never shuffled for a join.
+Every query starts from the same parse (``shelfline.sources.product_lines``), computed once per
+line inside the Parquet scan stage. Types are joined by broadcasting the checked, small type
+table; the lines are never shuffled for a join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import field, parse_decimal_number, starts_with_ignore_case, trim_control
 from shelfline.functions.time import utc_date
 from shelfline.operators import aggregates as agg
-from shelfline.operators import joins
+from shelfline.operators import joins, rows
 from shelfline.operators.ordered import HOT_KEY_ROWS, largest_key_rows, previous_in_order
 from shelfline.operators.snapshots import latest_per_key, tag_source, union_all
 from shelfline.plans.catalog import DEFAULT_RUN_DATE, KEY, SPLIT_PRICE
@@ -41,8 +41,7 @@ def trimmed_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stamp(df: DataFrame, run_date: dt.date) -> DataFrame:
-    return df.select("product_id", F.upper("product_name").alias("product_name"), "price",
-                     F.date_format(F.lit(run_date), "yyyyMMdd").alias("inserted_date"))
+    return rows.derive_columns(df.select("product_id", "product_name", "price"), "product_name", "inserted_date", run_date)
 
 
 def select_products(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
