@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import field, parse_decimal_number, starts_with_ignore_case, trim_control
+from shelfline.functions.text import field, parse_decimal_number, parse_integer, starts_with_ignore_case, trim_control
 from shelfline.functions.time import utc_date
 from shelfline.operators import aggregates as agg
 from shelfline.operators import joins, rows
@@ -216,6 +216,17 @@ def snapshot_diff(spark: SparkSession, folder: str, old: dt.date = dt.date(2026,
                        F.col("o_price").alias("old_price"), F.col("n_price").alias("new_price"))
 
 
+def product_spread_needed(spark: SparkSession, folder: str) -> bool:
+    """Whether some product may hold more than ``HOT_KEY_ROWS`` lines.
+
+    Counts landed lines per product id read from field 1 alone: an upper bound on any product's
+    valid, dated or distinct lines, from a much lighter pass than the full parse.
+    """
+    first = parse_integer(trim_control(field(F.split(F.col("value"), ","), 1)), "bigint").alias("product_id")
+    ids = landing_lines(spark, folder).select(first).filter(F.col("product_id").isNotNull())
+    return largest_key_rows(ids, "product_id") > HOT_KEY_ROWS
+
+
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every line whose price differs from the product's previous line (date, file, line order).
 
@@ -224,7 +235,7 @@ def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     lines is still spread over many tasks.
     """
     lines = valid_lines(spark, folder, LINE_ORDER).select("product_id", *LINE_ORDER, "price").distinct()
-    with_prev = previous_in_order(lines, "product_id", LINE_ORDER, ["price"])
+    with_prev = previous_in_order(lines, "product_id", LINE_ORDER, ["price"], spread=product_spread_needed(spark, folder))
     changed = F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price"))
     return with_prev.filter(changed).select("product_id", "snapshot_date", F.col("prev_price").alias("old_price"),
                                             F.col("price").alias("new_price"))
@@ -239,8 +250,8 @@ def catalog_validity_ranges(spark: SparkSession, folder: str) -> DataFrame:
     their successors on (product, date), a one-to-one join.
     """
     per_date = lines_per_date(valid_lines(spark, folder, LINE_ORDER)).select("product_id", "snapshot_date", *VALUE_COLUMNS)
-    # Version starts are a subset of the dated rows, so one measurement decides both lookups.
-    spread = largest_key_rows(per_date, "product_id") > HOT_KEY_ROWS
+    # One bound on the landed lines per product decides both lookups.
+    spread = product_spread_needed(spark, folder)
     with_prev = previous_in_order(per_date, "product_id", ["snapshot_date"], ["snapshot_date", *VALUE_COLUMNS],
                                   spread=spread)
     same_as_prev = (F.col("prev_snapshot_date").isNotNull()
