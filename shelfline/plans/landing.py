@@ -160,9 +160,26 @@ def merged_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, "product_id", LINE_ORDER, VALUE_COLUMNS)
 
 
-def merge_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """All snapshot files merged to one row per product, the newest file winning."""
-    return merged_lines(valid_lines(spark, folder, LINE_ORDER)).select(*PRODUCT_COLUMNS)
+def merge_snapshots(spark: SparkSession, folder: str, on_missing: str = "keep") -> DataFrame:
+    """All snapshot files merged to one row per product, the newest file winning.
+
+    ``on_missing`` decides what happens to a product absent from the newest snapshot date:
+    ``keep`` it with its last line (an upsert, the default), ``drop`` it (the newest snapshot is
+    the whole catalogue), or fail the job with ``error``.
+    """
+    if on_missing not in ("keep", "drop", "error"):
+        raise ValueError(f"on_missing must be keep, drop or error, not {on_missing!r}")
+    merged = merged_lines(valid_lines(spark, folder, LINE_ORDER))
+    if on_missing == "keep":
+        return merged.select(*PRODUCT_COLUMNS)
+    newest = merged.agg(F.max("snapshot_date")).scalar()
+    if on_missing == "drop":
+        return merged.filter(F.col("snapshot_date") == newest).select(*PRODUCT_COLUMNS)
+    missing = F.col("snapshot_date") < newest
+    # A filter, so the check runs on every row (an unused column would be pruned away).
+    checked = F.when(missing, F.raise_error(F.concat(F.lit("product missing from the newest snapshot: "),
+                                                       F.col("product_id").cast("string")))).otherwise(F.lit(True))
+    return merged.filter(checked).select(*PRODUCT_COLUMNS)
 
 
 def upsert_lines_into(catalog: DataFrame, lines: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def load_typed(lines: DataFrame, schema: StructType, sep: str = ",", strict: boo
 
     Fields after the schema's last are ignored. ``strict`` fails the job on a short line or a
     value that does not parse; otherwise such values become null. Integer fields accept only an
-    optionally signed run of decimal digits.
+    optionally signed run of decimal digits. Checks are column expressions, so a strict load only
+    checks the columns a query goes on to use; select all of them to validate whole lines.
     """
     parts = F.split(F.col(column), sep)
     n = len(schema.fields)

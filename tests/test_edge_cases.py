@@ -208,3 +208,13 @@ def test_vote_conforming(spark, tmp_path):
     assert ("4", 4, None, None, None) in rows
     per_post = {(r["post_id"], r["vote_type_id"]): r["votes"] for r in votes.votes_per_post(spark, folder).collect()}
     assert per_post[(4242, 2)] == 1
+
+
+def test_merge_on_missing(spark, landing_folder):
+    kept = {r["product_id"] for r in landing.merge_snapshots(spark, landing_folder).collect()}
+    dropped = {r["product_id"] for r in landing.merge_snapshots(spark, landing_folder, on_missing="drop").collect()}
+    assert kept == {1, 2, 5} and dropped == {1}
+    with pytest.raises(Exception):
+        landing.merge_snapshots(spark, landing_folder, on_missing="error").collect()
+    with pytest.raises(ValueError):
+        landing.merge_snapshots(spark, landing_folder, on_missing="maybe")
