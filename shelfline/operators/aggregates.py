@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import assert_unique
+
 
 def group_collect(df: DataFrame, key: str | list[str], value: Column | str, name: str = "values",
                   sort: bool = True) -> DataFrame:
@@ -22,12 +24,15 @@ def group_collect(df: DataFrame, key: str | list[str], value: Column | str, name
 
 
 def total_per_dimension(dim: DataFrame, fact: DataFrame, key: str, value: str,
-                        name: str = "total") -> DataFrame:
+                        name: str = "total", require_unique: bool = False) -> DataFrame:
     """One row per dimension row with the sum of ``value`` over fact rows of its key, as double.
 
     A dimension row without fact rows totals 0.0; fact rows of unknown key are left out. The fact
-    table is aggregated before the join, so only one row per key crosses the shuffle.
+    table is aggregated before the join, so only one row per key crosses the shuffle. With
+    ``require_unique`` a repeated dimension key fails the job instead of giving two rows.
     """
+    if require_unique:
+        assert_unique(dim, key)
     totals = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum(value).alias(name))
     return (dim.join(totals, key, "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("double")))

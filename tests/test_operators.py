@@ -97,3 +97,14 @@ def test_write_many_writes_each_output(spark, scratch):
         (part,) = glob.glob(f"{scratch}/{name}/part-*")
         lines = open(part).read().splitlines()
         assert lines[0] == "Id" and len(lines) == 6
+
+
+def test_total_per_dimension_uniqueness(spark):
+    from shelfline.operators.aggregates import total_per_dimension
+
+    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k int, label string")
+    fact = spark.createDataFrame([(1, 5), (3, 7)], "k int, v int")
+    assert sorted(tuple(r) for r in total_per_dimension(dim, fact, "k", "v").collect()) == [
+        (1, "a", 5.0), (1, "b", 5.0), (2, "c", 0.0)]
+    with pytest.raises(ValueError):
+        total_per_dimension(dim, fact, "k", "v", require_unique=True)
