@@ -16,7 +16,7 @@ import argparse
 import datetime as dt
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans import catalog, expressions, files, jobs, landing, price_records, user_functions, votes
 
@@ -31,6 +31,7 @@ def available_queries() -> dict[str, object]:
             params = list(inspect.signature(fn).parameters.values())
             if (fn.__module__ == module.__name__ and not name.startswith("_")
                     and [p.name for p in params[:2]] == ["spark", "folder"]
+                    and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
                     and all(p.default is not inspect.Parameter.empty for p in params[2:])):
                 found[name] = fn
     return found

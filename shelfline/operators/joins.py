@@ -17,12 +17,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side that may be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Upper bound on rows of a side that may be broadcast to every task. A dimension row (an id and
+# a short label) is tens of bytes, so a broadcast stays within tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The count stops at ``max_rows + 1`` within each input split, so a small table costs one tiny
+    job and a large one at most one pass.
+    """
     return df.limit(max_rows + 1).count() <= max_rows
 
 

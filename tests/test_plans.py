@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import DataFrame
 
 from shelfline.plans import catalog, landing, price_records, votes
 from tests.compare import assert_same_bag, spark_rows
@@ -21,6 +22,7 @@ def _queries(module):
     for n, f in inspect.getmembers(module, inspect.isfunction):
         params = list(inspect.signature(f).parameters.values())
         if (f.__module__ == module.__name__ and not n.startswith("_") and [p.name for p in params[:2]] == ["spark", "folder"]
+                and inspect.signature(f).return_annotation in ("DataFrame", DataFrame)
                 and all(p.default is not inspect.Parameter.empty for p in params[2:])):
             out.append((n, f))
     return out
