@@ -123,3 +123,12 @@ JOIN (SELECT product_type_id, CAST(avg(price) AS DOUBLE) AS type_mean FROM catal
       WHERE product_type_id IS NOT NULL GROUP BY 1) m ON p.product_type_id = m.product_type_id
 WHERE p.price >= m.type_mean
 """
+
+KEY_BY_TYPE_SQL = """
+SELECT CAST(product_type_id AS INTEGER) AS key,
+       struct_pack(product_id := product_id, product_name := product_name, product_type_id := product_type_id,
+                   price := price) AS value
+FROM catalog_products
+"""
+
+FLAT_MAP_PRICES_SQL = "SELECT product_id, price FROM catalog_products"
