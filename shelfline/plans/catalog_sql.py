@@ -132,3 +132,5 @@ FROM catalog_products
 """
 
 FLAT_MAP_PRICES_SQL = "SELECT product_id, price FROM catalog_products"
+
+EXPORT_CATALOG_BY_TYPE_SQL = "SELECT * FROM catalog_products"
