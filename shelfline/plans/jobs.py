@@ -163,7 +163,13 @@ def run_upsert_catalog(spark: SparkSession, folder: str, out: str, version: str)
     old table to the new one is a single append; a rerun of a committed version is skipped.
     """
     table = VersionedTable(_out(out, "catalog"))
-    table.commit(spark, int(version), landing.upsert_catalog(spark, folder))
+    if table.latest_version(spark) is None or table.latest_version(spark) < int(version):
+        # The winners are written once and read back for both the new rows and the anti-join,
+        # so the landed lines are parsed a single time.
+        winners_path = _out(out, f"catalog_winners/version={int(version)}")
+        landing.winning_lines(landing.valid_lines(spark, folder, landing.LINE_ORDER)).write.mode("overwrite").parquet(winners_path)
+        upserted = landing.apply_winners(catalog_products(spark, folder), spark.read.parquet(winners_path))
+        table.commit(spark, int(version), upserted)
     return f"{table.path}/version={int(version)}"
 
 

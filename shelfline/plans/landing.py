@@ -182,16 +182,25 @@ def merge_snapshots(spark: SparkSession, folder: str, on_missing: str = "keep")
     return merged.filter(checked).select(*PRODUCT_COLUMNS)
 
 
-def upsert_lines_into(catalog: DataFrame, lines: DataFrame) -> DataFrame:
-    """Apply product lines to a catalogue: a product with a line takes its winning line (with
-    ``source_date``); every other product keeps its distinct catalogue rows (``source_date`` null)."""
-    winners = merged_lines(lines).select(*PRODUCT_COLUMNS, F.col("snapshot_date").alias("source_date"))
+def winning_lines(lines: DataFrame) -> DataFrame:
+    """One winning line per product as a catalogue row, with its date as ``source_date``."""
+    return merged_lines(lines).select(*PRODUCT_COLUMNS, F.col("snapshot_date").alias("source_date"))
+
+
+def apply_winners(catalog: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners, plus the distinct catalogue rows of every product without one."""
     untouched = (catalog.select(*PRODUCT_COLUMNS).distinct()
                  .join(winners.select("product_id"), "product_id", "left_anti")
                  .withColumn("source_date", F.lit(None).cast("date")))
     return winners.unionByName(untouched)
 
 
+def upsert_lines_into(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """Apply product lines to a catalogue: a product with a line takes its winning line (with
+    ``source_date``); every other product keeps its distinct catalogue rows (``source_date`` null)."""
+    return apply_winners(catalog, winning_lines(lines))
+
+
 def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue with every snapshot file applied, newest line winning."""
     return upsert_lines_into(catalog_products(spark, folder), valid_lines(spark, folder, LINE_ORDER))

@@ -62,3 +62,9 @@ def test_command_line_query_and_names(spark, sf0001, scratch):
     assert {"merge_snapshots", "catalog_total_per_type", "user_price_totals", "scalar_strings"} <= set(names)
     cli.main(["query", "--tables", sf0001, "--name", "catalog_total_per_type", "--out", f"{scratch}/q"])
     assert spark.read.parquet(f"{scratch}/q").count() == 40
+
+
+def test_upsert_job_equals_upsert_query(spark, sf0001, scratch):
+    path = jobs.run_upsert_catalog(spark, sf0001, f"{scratch}/up", "20260215")
+    assert_same_bag(spark_rows(spark.read.parquet(path)), spark_rows(jobs.landing.upsert_catalog(spark, sf0001)), "upsert")
+    assert jobs.run_upsert_catalog(spark, sf0001, f"{scratch}/up", "20260215") == path
