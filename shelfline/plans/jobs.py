@@ -182,7 +182,12 @@ def run_daily_catalog_refresh(spark: SparkSession, folder: str, out: str, as_of:
     lines = landing_lines(spark, folder).filter(F.col("snapshot_date") == F.lit(as_of))
     quarantine_lines(lines).write.mode("overwrite").parquet(_out(out, f"quarantine_by_date/snapshot_date={day}"))
     path = _out(out, f"catalog_state/as_of={day}")
-    landing.catalog_as_of(spark, folder, as_of).write.mode("overwrite").parquet(path)
+    # Winners as of the date are written once and reused, so the lines are parsed a single time.
+    winners_path = _out(out, f"catalog_state_winners/as_of={day}")
+    dated = landing.valid_lines(spark, folder, landing.LINE_ORDER).filter(F.col("snapshot_date") <= F.lit(as_of))
+    landing.winning_lines(dated).write.mode("overwrite").parquet(winners_path)
+    state = landing.apply_winners(catalog_products(spark, folder), spark.read.parquet(winners_path))
+    state.write.mode("overwrite").parquet(path)
     return path
 
 

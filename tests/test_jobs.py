@@ -68,3 +68,14 @@ def test_upsert_job_equals_upsert_query(spark, sf0001, scratch):
     path = jobs.run_upsert_catalog(spark, sf0001, f"{scratch}/up", "20260215")
     assert_same_bag(spark_rows(spark.read.parquet(path)), spark_rows(jobs.landing.upsert_catalog(spark, sf0001)), "upsert")
     assert jobs.run_upsert_catalog(spark, sf0001, f"{scratch}/up", "20260215") == path
+
+
+def test_daily_refresh_job_equals_query_and_reruns(spark, sf0001, scratch):
+    import datetime as dt
+
+    day = dt.date(2026, 2, 15)
+    path = jobs.run_daily_catalog_refresh(spark, sf0001, f"{scratch}/daily", day)
+    want = spark_rows(jobs.landing.daily_catalog_refresh(spark, sf0001, day))
+    assert_same_bag(spark_rows(spark.read.parquet(path)), want, "daily")
+    jobs.run_daily_catalog_refresh(spark, sf0001, f"{scratch}/daily", day)
+    assert_same_bag(spark_rows(spark.read.parquet(path)), want, "daily rerun")
