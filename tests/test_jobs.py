@@ -79,3 +79,15 @@ def test_daily_refresh_job_equals_query_and_reruns(spark, sf0001, scratch):
     assert_same_bag(spark_rows(spark.read.parquet(path)), want, "daily")
     jobs.run_daily_catalog_refresh(spark, sf0001, f"{scratch}/daily", day)
     assert_same_bag(spark_rows(spark.read.parquet(path)), want, "daily rerun")
+
+
+def test_command_line_batch_sharded(spark, sf0001, scratch):
+    from shelfline import cli
+
+    cli.main(["batch", "--tables", sf0001, "--out", f"{scratch}/cli", "--sharded"])
+    parts = sorted(glob.glob(f"{scratch}/cli/join_products/part-*"))
+    assert parts
+    for part in parts:
+        with open(part) as fh:
+            assert fh.readline().rstrip("\n") == jobs.JOIN_HEADER
+    assert jobs.current_catalog_path(spark, f"{scratch}/cli") is not None
