@@ -17,18 +17,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side that may be broadcast to every task. A dimension row (an id and
-# a short label) is tens of bytes, so a broadcast stays within tens of megabytes.
+# Upper bounds on a side that may be broadcast to every task: rows, and bytes of its values.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Width charged per non-string value when estimating a side's bytes.
+FIXED_VALUE_BYTES = 16
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows whose values take at most ``max_bytes``.
 
-    The count stops at ``max_rows + 1`` within each input split, so a small table costs one tiny
-    job and a large one at most one pass.
+    One job counts rows and sums the byte lengths of string values (other values are charged a
+    fixed width); the count stops at ``max_rows + 1`` within each input split, so a small table
+    costs one tiny job and a large one at most one pass.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    others = len(df.schema.fields) - len(strings)
+    limited = df.limit(max_rows + 1)
+    text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)) for c in strings]
+    row = limited.agg(F.count(F.lit(1)).alias("n"),
+                      (sum(text_bytes, F.lit(0)) if text_bytes else F.lit(0)).alias("text_bytes")).collect()[0]
+    total_bytes = row["text_bytes"] + row["n"] * others * FIXED_VALUE_BYTES
+    return row["n"] <= max_rows and total_bytes <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

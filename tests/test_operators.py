@@ -108,3 +108,11 @@ def test_total_per_dimension_uniqueness(spark):
         (1, "a", 5.0), (1, "b", 5.0), (2, "c", 0.0)]
     with pytest.raises(ValueError):
         total_per_dimension(dim, fact, "k", "v", require_unique=True)
+
+
+def test_is_small_bounds_rows_and_bytes(spark):
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, label string")
+    assert joins.is_small(df)
+    assert not joins.is_small(df, max_rows=10)
+    assert not joins.is_small(df, max_bytes=1000)
+    assert joins.is_small(spark.createDataFrame([], "k int, label string"))
