@@ -49,11 +49,12 @@ class Encoder:
     """Encodes texts with a ``tokenizers`` file into little-endian unsigned 32-bit ids.
 
     Where white space only separates words and leaves no ids of its own, each distinct word is
-    encoded once and looked up afterwards; other vocabularies encode every text as a whole.
-    Remembered words take at most about ``MEMORY`` bytes.
+    encoded once and looked up afterwards; other vocabularies encode every text as a whole. If the
+    vocabulary also ignores case and cuts before punctuation, ``Word,`` is put together from ``word``
+    and ``,``. Remembered words take at most about ``MEMORY`` bytes.
     """
 
-    MEMORY = 120_000_000
+    MEMORY = 250_000_000
     _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
@@ -65,6 +66,8 @@ class Encoder:
         self.held = 0
         probe = ["The", "cat's", "x,", "é9"]
         self.by_word = self._ids(["The cat's\n\tx,  é9 "])[0] == b"".join(self._ids(probe))
+        self.by_part = self._ids(["The.", "X9's,"]) == [b"".join(self._ids(["the", "."])), b"".join(self._ids(["x9's", ","]))]
+        self.marks = dict(zip(b".,;:!?", self._ids(list(".,;:!?")), strict=True))
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -78,20 +81,47 @@ class Encoder:
 
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_all(self, texts: list[bytes], at_once: int = 200) -> Iterator[bytes]:
+        for at in range(0, len(texts), at_once):
+            self.learn(texts[at : at + at_once])
+            yield from map(self.encode, texts[at : at + at_once])
+
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
             return self._ids([text.decode()])[0]
         parts = text.split()
-        new = list(set(parts).difference(self.words))
-        if new:
-            if self.held > self.MEMORY:
-                self.words, self.held, new = {}, 0, list(set(parts))
-            for at in range(0, len(new), 10_000):
-                some = new[at : at + 10_000]
-                found = self._ids([x.decode() for x in some])
-                self.words.update(zip(some, found, strict=True))
-                self.held += sum(map(len, some)) + sum(map(len, found)) + 150 * len(some)
-        return b"".join(map(self.words.__getitem__, parts))
+        try:
+            return b"".join(map(self.words.__getitem__, parts))
+        except KeyError:
+            self.learn([text])
+            return b"".join(map(self.words.__getitem__, parts))
+
+    def learn(self, texts: list[bytes]) -> None:
+        """Encode the words of ``texts`` that aren't known yet; cheaper for many texts than for one."""
+        if not self.by_word:
+            return
+        parts = {x for text in texts for x in text.split()}
+        if self.held > self.MEMORY:
+            self.words, self.held = {}, 0
+        new = list(parts.difference(self.words))
+        for at in range(0, len(new), 10_000):
+            self._learn(new[at : at + 10_000])
+
+    def _learn(self, new: list[bytes]) -> None:
+        cores = [self._core(x) for x in new] if self.by_part else new
+        some = list(set(cores).difference(self.words))
+        known = dict(zip(some, self._ids([x.decode() for x in some]), strict=True))
+        for word, core in zip(new, cores, strict=True):
+            ids = known[core] if core in known else self.words[core]
+            known[word] = ids if len(word) == len(core) else ids + self.marks[word[-1]]
+        self.words.update(known)
+        self.held += sum(len(x) + len(ids) + 150 for x, ids in known.items())
+
+    def _core(self, word: bytes) -> bytes:
+        """The lower-case word without one mark at its end; words that may hold a special token stay as they are."""
+        if b"<|" in word:
+            return word
+        return word[:-1].lower() if word[-1] in self.marks and word[-2:-1].isalpha() else word.lower()
 
 
 def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096, weight: int = 32_000_000) -> Iterator[pa.RecordBatch]:

@@ -110,8 +110,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int =
         def blocks():
             held, tokens = [], 0
             for batch in stream:
-                for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-                    ids = encoder.encode(text) + end
+                for doc_id, text_ids in zip(batch.column(0).to_pylist(), encoder.encode_all(as_bytes(batch.column(1))), strict=True):
+                    ids = text_ids + end
                     held.append((doc_id, ids))
                     tokens += len(ids) // 4
                     if tokens >= block_tokens:

@@ -90,8 +90,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         def rows():
             for batch in stream:
                 places = np.searchsorted(bounds, batch.column(0).fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), side="right")
-                for doc_id, place, text in zip(batch.column(0).to_pylist(), places.tolist(), as_bytes(batch.column(1)), strict=True):
-                    ids = encoder.encode(text) + end
+                for doc_id, place, text_ids in zip(batch.column(0).to_pylist(), places.tolist(), encoder.encode_all(as_bytes(batch.column(1))), strict=True):
+                    ids = text_ids + end
                     yield doc_id, place, len(ids) // 4, zlib.crc32(ids), press.compress(_narrow(ids, width))
 
         return batches(rows(), FRAMES)
