@@ -165,12 +165,15 @@ def fit(docs: DataFrame, counts: DataFrame, frequent: int = 100_000, clustered:
     label = exchange(bigrams, start, free, k)
     member = np.eye(k + BANDS + 1)[label]
     pairs = member.T @ bigrams @ member
-    share = (pairs.sum(0) + 1) / (pairs.sum() + len(pairs))
-    transitions = np.log10((pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5))
-    classes_of = label[symbol] if len(words) else symbol
-    in_class = np.bincount(classes_of, numbers, minlength=len(pairs)) if len(words) else np.ones(len(pairs))
+    classes_of = label[symbol]
+    in_class = np.bincount(classes_of, numbers, minlength=len(pairs))
+    used = in_class > 0
+    used[-1] = True  # unknown words belong here even if no known word does
+    share = (pairs.sum(0) + 1) * used
+    share /= share.sum()
+    transitions = np.log10(np.maximum((pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5), 1e-300))
     return ClassModel(
-        {w: i for i, (w, _) in enumerate(words)}, numbers, classes_of, transitions, np.log10(numbers / in_class[classes_of]) if len(words) else np.zeros(0),
+        {w: i for i, (w, _) in enumerate(words)}, numbers, classes_of, transitions, np.log10(numbers / in_class[classes_of]),
         total, distinct, total - int(numbers.sum()), distinct - len(words),
     )
 
