@@ -54,7 +54,7 @@ class Encoder:
     and ``,``. Remembered words take at most about ``MEMORY`` bytes.
     """
 
-    MEMORY = 250_000_000
+    MEMORY = 160_000_000
     _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
@@ -89,7 +89,7 @@ class Encoder:
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
             return self._ids([text.decode()])[0]
-        parts = text.split()
+        parts = self._split(text)
         try:
             return b"".join(map(self.words.__getitem__, parts))
         except KeyError:
@@ -100,28 +100,26 @@ class Encoder:
         """Encode the words of ``texts`` that aren't known yet; cheaper for many texts than for one."""
         if not self.by_word:
             return
-        parts = {x for text in texts for x in text.split()}
+        parts = set().union(*map(self._split, texts))
         if self.held > self.MEMORY:
             self.words, self.held = {}, 0
         new = list(parts.difference(self.words))
         for at in range(0, len(new), 10_000):
             self._learn(new[at : at + 10_000])
 
+    def _split(self, text: bytes) -> list[bytes]:
+        """The words, in lower case where that gives the same ids; special tokens do mind case."""
+        return (text.lower() if self.by_part and b"<|" not in text else text).split()
+
     def _learn(self, new: list[bytes]) -> None:
-        cores = [self._core(x) for x in new] if self.by_part else new
+        """Encode new words; ``word,`` takes the ids of ``word`` and of the mark."""
+        marks = self.marks if self.by_part else {}
+        cores = [x[:-1] if x[-1] in marks and x[-2:-1].isalpha() else x for x in new]
         some = list(set(cores).difference(self.words))
-        known = dict(zip(some, self._ids([x.decode() for x in some]), strict=True))
-        for word, core in zip(new, cores, strict=True):
-            ids = known[core] if core in known else self.words[core]
-            known[word] = ids if len(word) == len(core) else ids + self.marks[word[-1]]
-        self.words.update(known)
-        self.held += sum(len(x) + len(ids) + 150 for x, ids in known.items())
-
-    def _core(self, word: bytes) -> bytes:
-        """The lower-case word without one mark at its end; words that may hold a special token stay as they are."""
-        if b"<|" in word:
-            return word
-        return word[:-1].lower() if word[-1] in self.marks and word[-2:-1].isalpha() else word.lower()
+        self.words.update(zip(some, self._ids([x.decode() for x in some]), strict=True))
+        marked = {x: self.words[core] + marks[x[-1]] for x, core in zip(new, cores, strict=True) if x is not core}
+        self.words.update(marked)
+        self.held += 200 * (len(some) + len(marked)) + sum(map(len, some)) + sum(map(len, marked))
 
 
 def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096, weight: int = 32_000_000) -> Iterator[pa.RecordBatch]:
