@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 # An optionally signed run of ASCII decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number: digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -46,6 +46,20 @@ def parse_decimal_number(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
+def exceeds(c: Column | str, threshold: int) -> Column:
+    """True when decimal text, of any length, is a number above a whole threshold of zero or more.
+
+    The whole part decides, and on a tie whether any digit of the fraction isn't zero; a double would
+    round a long fraction away.
+    """
+    c = col_(c)
+    whole = F.regexp_extract(c, r"^[+]?0*([0-9]*)", 1)
+    limit = str(threshold)
+    larger = (F.length(whole) > len(limit)) | ((F.length(whole) == len(limit)) & (whole > limit))
+    tie = (whole == limit.lstrip("0")) & c.rlike(r"\.[0-9]*[1-9]")
+    return F.coalesce(~c.startswith("-") & (larger | tie), F.lit(False))
+
+
 def field(parts: Column, position: int) -> Column:
     """1-based field of a split line; null when the line is shorter."""
     return F.get(parts, position - 1)

@@ -38,9 +38,16 @@ def total_per_dimension(dim: DataFrame, fact: DataFrame, key: str, value: str,
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("double")))
 
 
+def exact_mean(df: DataFrame, c: str) -> Column:
+    """The mean of ``c`` as double. Whole numbers are summed exactly, so it doesn't depend on how rows are split up."""
+    whole = dict(df.dtypes)[c] in ("tinyint", "smallint", "int", "bigint")
+    total = F.sum(F.col(c).cast("decimal(20,0)") if whole else F.col(c))
+    return F.try_divide(total.cast("double"), F.count(c))
+
+
 def global_mean(df: DataFrame, c: str) -> DataFrame:
     """One row: n = count of non-null values, mean = their mean (null for none)."""
-    return df.agg(F.count(c).alias("n"), F.avg(c).cast("double").alias("mean"))
+    return df.agg(F.count(c).alias("n"), exact_mean(df, c).alias("mean"))
 
 
 def global_sum(df: DataFrame, c: str, name: str = "total") -> DataFrame:
@@ -60,7 +67,7 @@ def filter_vs_global(df: DataFrame, c: str, op: str = ">=") -> DataFrame:
     value; no row passes through the driver. With no non-null value the mean is null and no row
     passes.
     """
-    mean = df.agg(F.avg(c)).scalar()
+    mean = df.agg(exact_mean(df, c)).scalar()
     ops = {">=": F.col(c) >= mean, ">": F.col(c) > mean, "<=": F.col(c) <= mean, "<": F.col(c) < mean}
     return df.filter(ops[op])
 
@@ -72,7 +79,7 @@ def filter_vs_group_mean(df: DataFrame, key: str, c: str, name: str = "group_mea
     no window puts a whole key into one task. AQE broadcasts the means when their measured size
     is small and otherwise splits skewed join partitions; no separate job measures them first.
     """
-    means = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.avg(c).alias(name))
+    means = df.filter(F.col(key).isNotNull()).groupBy(key).agg(exact_mean(df, c).alias(name))
     return (df.join(means, key, "inner")
             .filter(F.col(c) >= F.col(name))
             .select(*df.columns, name))

@@ -63,7 +63,7 @@ def scalar_logic_collections(spark: SparkSession, folder: str) -> DataFrame:
     row = F.struct("product_id", "product_name", "product_type_id", "price")
     return catalog_products(spark, folder).select(
         "product_id",
-        (price + F.lit(100)).alias("price_plus_100"),
+        (price.cast("bigint") + F.lit(100)).alias("price_plus_100"),
         (price / F.lit(2)).alias("price_half"),
         (price > F.lit(SPLIT_PRICE)).alias("above_split"),
         ((price >= F.lit(100)) & ~(price > F.lit(1000))).alias("mid_range"),

@@ -30,6 +30,8 @@ TOTALS_HEADER = "ProductTypeId, ProductTypeName, Sum"
 PRODUCT_HEADER = "ProductId, ProductName, ProductTypeId, Price"
 
 LEDGER = "_ledger"
+LEDGER_SCHEMA = "run string, job string, output string, finished_at timestamp"
+INPUTS = ("catalog_types", "catalog_products", "landing_lines", "price_records", "vote_exports")
 
 # Main output folder of each job below the output root.
 JOB_OUTPUTS = {
@@ -214,19 +216,30 @@ def read_export_by_type(spark: SparkSession, path: str, schema: str) -> DataFram
 def ledger_entries(spark: SparkSession, out: str) -> DataFrame | None:
     """The finished-job ledger of an output root, or None before the first entry."""
     try:
-        return spark.read.parquet(_out(out, LEDGER))
+        return spark.read.schema(LEDGER_SCHEMA).parquet(_out(out, LEDGER))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
 
 
-def _record(spark: SparkSession, out: str, job: str, output: str) -> None:
-    row = [(job, output, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    (spark.createDataFrame(row, "job string, output string, finished_at timestamp")
+def _record(spark: SparkSession, out: str, run: str, job: str, output: str) -> None:
+    row = [(run, job, output, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    (spark.createDataFrame(row, LEDGER_SCHEMA)
      .coalesce(1).write.mode("append").parquet(_out(out, LEDGER)))
 
 
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A checksum of the input tables' files, their sizes and times: it changes whenever the input does."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    digest = hashlib.sha1()
+    for table in INPUTS:
+        files = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(file).distinct()
+        sums = files.agg(F.count("*"), F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()
+        digest.update(f"{table} {sums[0]} {sums[1]}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def current_catalog_path(spark: SparkSession, out: str) -> str | None:
     """Path of the newest committed catalogue version, or None."""
     table = VersionedTable(_out(out, "catalog"))
@@ -245,15 +258,19 @@ def catalog_batch_run(spark: SparkSession, folder: str, out: str | None = None,
                       require_unique_types: bool = False, single_file: bool = True) -> DataFrame:
     """Run every catalogue batch job over ``folder``, writing below ``out``; resumable.
 
-    Jobs already recorded in the ledger are skipped, so a rerun after a stop continues where it
-    left off and never writes a finished output twice. Returns the ledger: one row per job.
+    A run is named by its date, version and input files. Its jobs already recorded in the ledger are
+    skipped, so a rerun after a stop continues where it left off and never writes a finished output
+    twice; another date or changed input is a new run. Returns this run's ledger: one row per job.
     Text outputs are single files with a literal header (one writer task each); with
     ``single_file=False`` every task writes its own part, each starting with the header.
     """
     out = out or default_output_root(spark, folder, "catalog_batch_run")
     if require_unique_types:
         catalog.require_unique_type_ids(catalog_types(spark, folder))
-    version = version or as_of.strftime("%Y%m%d")
+    run_name = f"{as_of} {version or ''} {input_version(spark, folder)}"
+    # Each run's catalogue becomes the newest version, also when input changed for the same date.
+    newest = VersionedTable(_out(out, "catalog")).latest_version(spark) or 0
+    version = version or str(max(int(as_of.strftime("%Y%m%d")), newest + 1))
     text = {"single_file": single_file}
     jobs = {
         "select_products": lambda: run_select_products(spark, folder, out, **text),
@@ -278,13 +295,14 @@ def catalog_batch_run(spark: SparkSession, folder: str, out: str | None = None,
         "upsert_catalog": lambda: run_upsert_catalog(spark, folder, out, version),
     }
     entries = ledger_entries(spark, out)
-    done = {r["job"] for r in entries.select("job").distinct().collect()} if entries is not None else set()
+    own = F.col("run") == run_name
+    done = {r["job"] for r in entries.filter(own).select("job").distinct().collect()} if entries is not None else set()
     for job, run in jobs.items():
         if job in done:
             continue
         written = run()
-        _record(spark, out, job, written if isinstance(written, str) else _out(out, JOB_OUTPUTS[job]))
-    return spark.read.parquet(_out(out, LEDGER))
+        _record(spark, out, run_name, job, written if isinstance(written, str) else _out(out, JOB_OUTPUTS[job]))
+    return ledger_entries(spark, out).filter(own).drop("run")
 
 
 def export_catalog_by_type(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import field, parse_decimal_number, parse_integer, starts_with_ignore_case, trim_control
+from shelfline.functions.text import exceeds, field, parse_decimal_number, parse_integer, starts_with_ignore_case, trim_control
 from shelfline.functions.time import utc_date
 from shelfline.operators import aggregates as agg
 from shelfline.operators import joins, rows
@@ -108,13 +108,15 @@ def raw_product_fields(lines: DataFrame, threshold: int = SPLIT_PRICE) -> DataFr
     """Data lines as four untrimmed text fields plus a price route; lines without a number in
     field 4 (or with fewer than four fields) are left out."""
     parts = F.split(F.col("value"), ",")
-    price = parse_decimal_number(trim_control(field(parts, 4)))
+    number = trim_control(field(parts, 4))
+    price = parse_decimal_number(number)
+    above = exceeds(number, threshold)
     return (lines.filter(is_data_line("value"))
             .select(*[field(parts, i + 1).alias(n) for i, n in enumerate(PRODUCT_COLUMNS)],
-                    price.alias("__price"), F.size(parts).alias("__n"))
+                    price.alias("__price"), above.alias("__above"), F.size(parts).alias("__n"))
             .filter((F.col("__n") >= 4) & F.col("__price").isNotNull())
             .select(*PRODUCT_COLUMNS,
-                    F.when(F.col("__price") > F.lit(threshold), F.lit(1)).otherwise(F.lit(2)).alias("route")))
+                    F.when(F.col("__above"), F.lit(1)).otherwise(F.lit(2)).alias("route")))
 
 
 def split_by_price(spark: SparkSession, folder: str, threshold: int = SPLIT_PRICE) -> DataFrame:

@@ -59,7 +59,7 @@ def udf_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose price is at or above the table mean, the mean read by the UDF as a side value
     (twin of ``catalog_above_mean``)."""
     products = catalog_products(spark, folder)
-    mean = products.agg(F.avg("price")).scalar()
+    mean = products.agg(agg.exact_mean(products, "price")).scalar()
     keep = F.pandas_udf(_at_or_above, "boolean")
     return (udfs.with_side_value(products, mean, "__mean").filter(keep("price", "__mean"))
             .drop("__mean"))

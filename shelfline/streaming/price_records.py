@@ -1,8 +1,8 @@
 """Streaming per-user price totals from arriving price records.
 
-Copies of a record share its ``record_id`` and ``received_at``. Deduplication keys on both with a
-watermark on ``received_at``, so the dedupe state holds only records inside the watermark delay
-instead of every record id ever seen; records arrive in ``received_at`` order.
+Copies of a record share its ``record_id``. By default every id ever seen stays in the state store, on
+disk, so a record counts once however late it arrives. A ``dedupe_delay`` bounds that state; give one
+only where no record arrives later than that after newer ones, since such records are dropped.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.plans.price_records import parse_price_records
-from shelfline.streaming.tables import BucketedTable
+from shelfline.streaming.tables import KeyedTable
 
 RECORD_SCHEMA = "record_id bigint, received_at timestamp, payload string"
 TOTALS_SCHEMA = "user_id string, n bigint, total_price double, mean_price double"
@@ -22,22 +22,24 @@ def price_record_stream(spark: SparkSession, records_dir: str, files_per_batch:
     return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(records_dir)
 
 
-def user_totals_stream(stream: DataFrame, target_path: str, checkpoint: str, dedupe_delay: str = "2 days",
+def user_totals_stream(stream: DataFrame, target_path: str, checkpoint: str, dedupe_delay: str | None = None,
                        available_now: bool = True):
-    """Maintain (user_id, n, total_price, mean_price) in a bucketed table, upserted per batch.
+    """Maintain (user_id, n, total_price, mean_price) in a keyed table, upserted per batch.
 
     The aggregation state holds each user's running totals; a batch emits the users it changed
     with their full totals, which replace those users' rows.
     """
-    target = BucketedTable(target_path, "user_id")
-    priced = (parse_price_records(stream.withWatermark("received_at", dedupe_delay), ["user_id", "price"])
-              .dropDuplicates(["record_id", "received_at"])
+    target = KeyedTable(target_path, "user_id")
+    keys = ["record_id", "received_at"] if dedupe_delay else ["record_id"]
+    stream = stream.withWatermark("received_at", dedupe_delay) if dedupe_delay else stream
+    priced = (parse_price_records(stream, ["user_id", "price"])
+              .dropDuplicates(keys)
               .filter(F.col("user_id").isNotNull() & F.col("price").isNotNull()))
     totals = priced.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("total_price"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "n", "total_price", (F.col("total_price") / F.col("n")).alias("mean_price"))
-        target.upsert(batch.sparkSession, rows)
+        target.upsert(batch.sparkSession, batch_id, rows)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -46,4 +48,4 @@ def user_totals_stream(stream: DataFrame, target_path: str, checkpoint: str, ded
 
 
 def read_user_totals(spark: SparkSession, target_path: str) -> DataFrame:
-    return BucketedTable(target_path, "user_id").read(spark, TOTALS_SCHEMA)
+    return KeyedTable(target_path, "user_id").read(spark, TOTALS_SCHEMA)

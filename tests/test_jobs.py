@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -32,6 +33,9 @@ def test_batch_run_writes_every_output_and_resumes(spark, sf0001, scratch):
         assert _first_line(f"{out}/partition_products-{route}") == jobs.PRODUCT_HEADER
     again = {r["job"]: r["finished_at"] for r in jobs.catalog_batch_run(spark, sf0001, out).collect()}
     assert again == finished
+    later = jobs.catalog_batch_run(spark, sf0001, out, as_of=dt.date(2026, 2, 16))
+    assert os.path.isdir(f"{out}/catalog_state/as_of=2026-02-16")
+    assert later.count() == len(finished) and later.agg({"finished_at": "min"}).first()[0] > max(finished.values())
     current = jobs.current_catalog_path(spark, out)
     assert current is not None and spark.read.parquet(current).count() > 0
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from shelfline.streaming import landing as landing_stream
 from shelfline.streaming import price_records as price_stream
-from shelfline.streaming.tables import BucketedTable, VersionedTable
+from shelfline.streaming.tables import KeyedTable, VersionedTable
 from tests.tables import SCHEMAS, landed
 
 
@@ -55,13 +55,13 @@ def test_validated_stream_exactly_once(spark, scratch):
     assert ids == [1, 2, 11, 12]
 
 
-def test_bucketed_upsert_replaces_keys_and_replays_cleanly(spark, scratch):
-    table = BucketedTable(f"{scratch}/b", "user_id", buckets=4)
+def test_keyed_upsert_replaces_keys_and_replays_cleanly(spark, scratch):
+    table = KeyedTable(f"{scratch}/b", "user_id", compact_every=2)
     first = spark.createDataFrame([(f"u{i}", i, float(i), 1.0) for i in range(20)], price_stream.TOTALS_SCHEMA)
-    table.upsert(spark, first)
+    table.upsert(spark, 0, first)
     update = spark.createDataFrame([("u3", 9, 9.0, 1.0), ("new", 1, 1.0, 1.0)], price_stream.TOTALS_SCHEMA)
-    table.upsert(spark, update)
-    table.upsert(spark, update)
+    table.upsert(spark, 1, update)
+    table.upsert(spark, 1, update)
     got = {r["user_id"]: r["n"] for r in table.read(spark, price_stream.TOTALS_SCHEMA).collect()}
     assert len(got) == 21 and got["u3"] == 9 and got["new"] == 1 and got["u4"] == 4
 
@@ -90,3 +90,40 @@ def test_user_totals_stream_counts_copies_once(spark, scratch):
     _run(price_stream.user_totals_stream(price_stream.price_record_stream(spark, recs), target, ckpt))
     got = [tuple(r) for r in price_stream.read_user_totals(spark, target).collect()]
     assert got == [("7", 2, 15.5, 7.75)]
+
+
+def test_a_stop_at_any_step_of_an_upsert_loses_no_row(spark, scratch, monkeypatch):
+    rows = [spark.createDataFrame([(f"u{i}", b, float(b), 1.0) for i in range(b, 20)], price_stream.TOTALS_SCHEMA) for b in range(4)]
+    expected = {f"u{i}": min(i, 3) for i in range(20)}
+
+    class Stop(Exception):
+        pass
+
+    def fail(*_args):
+        raise Stop
+
+    for step in ("read", "commit"):  # after the changes are written, and before the whole table counts
+        table = KeyedTable(f"{scratch}/{step}", "user_id", compact_every=2)
+        for batch, updates in enumerate(rows):
+            with monkeypatch.context() as patch:
+                patch.setattr(table if step == "read" else table.base, step, fail)
+                try:
+                    table.upsert(spark, batch, updates)
+                except Stop:
+                    pass
+            seen = {r["user_id"] for r in table.read(spark, price_stream.TOTALS_SCHEMA).collect()}
+            assert len(seen) == 20
+            table.upsert(spark, batch, updates)
+        assert {r["user_id"]: r["n"] for r in table.read(spark, price_stream.TOTALS_SCHEMA).collect()} == expected
+
+
+def test_a_record_five_days_out_of_order_counts_once(spark, scratch):
+    recs, ckpt, target = (f"{scratch}/{n}" for n in ("recs", "ckpt", "target"))
+    at = dt.datetime(2026, 1, 10, 10)
+    # Made-up price records for the test.
+    late = [(2, at - dt.timedelta(days=5), '{"UserID": "7", "Price": 5}')]
+    for rows in ([(1, at, '{"UserID": "7", "Price": 10}')], [(3, at, '{"UserID": "8", "Price": 1}')], late, late):
+        spark.createDataFrame(rows, price_stream.RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(recs)
+        _run(price_stream.user_totals_stream(price_stream.price_record_stream(spark, recs), target, ckpt))
+    got = sorted(tuple(r) for r in price_stream.read_user_totals(spark, target).collect())
+    assert got == [("7", 2, 15.0, 7.5), ("8", 1, 1.0, 1.0)]
