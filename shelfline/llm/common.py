@@ -54,7 +54,7 @@ class Encoder:
     and ``,``. Remembered words take at most about ``MEMORY`` bytes.
     """
 
-    MEMORY = 160_000_000
+    MEMORY = 60_000_000
     _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
@@ -67,6 +67,14 @@ class Encoder:
         probe = ["The", "cat's", "x,", "é9"]
         self.by_word = self._ids(["The cat's\n\tx,  é9 "])[0] == b"".join(self._ids(probe))
         self.by_part = self._ids(["The.", "X9's,"]) == [b"".join(self._ids(["the", "."])), b"".join(self._ids(["x9's", ","]))]
+        # ASCII words in lower case have nothing to normalize, unless a probe of all characters says so.
+        self.plain = self.tokenizer
+        if self.by_part:
+            self.plain = Tokenizer.from_file(path)
+            self.plain.normalizer = None
+            ascii = [f"{x}{chr(i)}{y}".lower() for i in range(33, 127) for x, y in (("", ""), ("a", "b"), ("", "9"))]
+            if self._ids(ascii) != self._ids(ascii, self.plain):
+                self.plain = self.tokenizer
         self.marks = dict(zip(b".,;:!?", self._ids(list(".,;:!?")), strict=True))
 
     @classmethod
@@ -76,10 +84,10 @@ class Encoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
         from array import array
 
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_all(self, texts: list[bytes], at_once: int = 200) -> Iterator[bytes]:
         for at in range(0, len(texts), at_once):
@@ -115,8 +123,11 @@ class Encoder:
         """Encode new words; ``word,`` takes the ids of ``word`` and of the mark."""
         marks = self.marks if self.by_part else {}
         cores = [x[:-1] if x[-1] in marks and x[-2:-1].isalpha() else x for x in new]
-        some = list(set(cores).difference(self.words))
-        self.words.update(zip(some, self._ids([x.decode() for x in some]), strict=True))
+        some = set(cores).difference(self.words)
+        plain = [x for x in some if x.isascii() and x.islower()]
+        other = list(some.difference(plain))
+        self.words.update(zip(plain, self._ids([x.decode() for x in plain], self.plain), strict=True))
+        self.words.update(zip(other, self._ids([x.decode() for x in other]), strict=True))
         marked = {x: self.words[core] + marks[x[-1]] for x, core in zip(new, cores, strict=True) if x is not core}
         self.words.update(marked)
         self.held += 200 * (len(some) + len(marked)) + sum(map(len, some)) + sum(map(len, marked))
