@@ -51,10 +51,11 @@ class Encoder:
     Where white space only separates words and leaves no ids of its own, each distinct word is
     encoded once and looked up afterwards; other vocabularies encode every text as a whole. If the
     vocabulary also ignores case and cuts before punctuation, ``Word,`` is put together from ``word``
-    and ``,``. Remembered words take at most about ``MEMORY`` bytes.
+    and ``,``. Remembered words take at most about ``MEMORY`` bytes: when half of that is full, words
+    not met again since the last such time are forgotten.
     """
 
-    MEMORY = 160_000_000
+    MEMORY = 100_000_000
     _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
@@ -63,6 +64,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.held = 0
         probe = ["The", "cat's", "x,", "é9"]
         self.by_word = self._ids(["The cat's\n\tx,  é9 "])[0] == b"".join(self._ids(probe))
@@ -89,10 +91,12 @@ class Encoder:
 
         return [array("I", x.ids).tobytes() for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_all(self, texts: list[bytes], at_once: int = 200) -> Iterator[bytes]:
-        for at in range(0, len(texts), at_once):
-            self.learn(texts[at : at + at_once])
-            yield from map(self.encode, texts[at : at + at_once])
+    def encode_all(self, column: pa.Array, at_once: int = 200) -> Iterator[bytes]:
+        """The ids of each text of a string column; only ``at_once`` texts are held as Python values."""
+        for at in range(0, len(column), at_once):
+            texts = as_bytes(column.slice(at, at_once))
+            self.learn(texts)
+            yield from map(self.encode, texts)
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
@@ -109,9 +113,13 @@ class Encoder:
         if not self.by_word:
             return
         parts = set().union(*map(self._split, texts))
-        if self.held > self.MEMORY:
-            self.words, self.held = {}, 0
-        new = list(parts.difference(self.words))
+        if self.held > self.MEMORY / 2:
+            self.earlier, self.words, self.held = self.words, {}, 0
+        missing = parts.difference(self.words)
+        again = missing.intersection(self.earlier)
+        self.words.update((x, self.earlier[x]) for x in again)
+        self.held += 200 * len(again) + sum(map(len, again))
+        new = list(missing.difference(again))
         for at in range(0, len(new), 10_000):
             self._learn(new[at : at + 10_000])
 

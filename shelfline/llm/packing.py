@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import Encoder, as_bytes, batches, documents, tokenizer_file
+from shelfline.llm.common import Encoder, batches, documents, tokenizer_file
 
 Piece = tuple[int, int, int]  # length, document's place in the block, start in the document
 
@@ -110,7 +110,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int =
         def blocks():
             held, tokens = [], 0
             for batch in stream:
-                for doc_id, text_ids in zip(batch.column(0).to_pylist(), encoder.encode_all(as_bytes(batch.column(1))), strict=True):
+                for doc_id, text_ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
                     ids = text_ids + end
                     held.append((doc_id, ids))
                     tokens += len(ids) // 4

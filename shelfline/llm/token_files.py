@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import Encoder, as_bytes, batches, documents, saved, tokenizer_file
+from shelfline.llm.common import Encoder, batches, documents, saved, tokenizer_file
 from shelfline.session import state_dir
 
 FRAMES = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("crc", pa.int64()), ("frame", pa.binary())])
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         def rows():
             for batch in stream:
                 places = np.searchsorted(bounds, batch.column(0).fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), side="right")
-                for doc_id, place, text_ids in zip(batch.column(0).to_pylist(), places.tolist(), encoder.encode_all(as_bytes(batch.column(1))), strict=True):
+                for doc_id, place, text_ids in zip(batch.column(0).to_pylist(), places.tolist(), encoder.encode_all(batch.column(1)), strict=True):
                     ids = text_ids + end
                     yield doc_id, place, len(ids) // 4, zlib.crc32(ids), press.compress(_narrow(ids, width))
 
