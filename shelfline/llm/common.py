@@ -55,7 +55,7 @@ class Encoder:
     not met again since the last such time are forgotten.
     """
 
-    MEMORY = 100_000_000
+    MEMORY = 200_000_000
     _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
@@ -141,7 +141,7 @@ class Encoder:
         self.held += 200 * (len(some) + len(marked)) + sum(map(len, some)) + sum(map(len, marked))
 
 
-def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096, weight: int = 32_000_000) -> Iterator[pa.RecordBatch]:
+def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096, weight: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Record batches of at most ``size`` rows and about ``weight`` bytes of binary values each."""
     held, total = [], 0
     for row in rows:
