@@ -1,16 +1,9 @@
-"""Neighbours in a per-key order, without putting a whole key into one task.
+"""Changes of a value along a key's rows in order, without putting a whole key into one task.
 
-``Window.partitionBy(key)`` sends every row of a key to one task, so a key holding a third of
-the table would be processed serially. ``previous_in_order`` instead range-partitions the rows on
-(key, order): the partitions have balanced sizes and a hot key spans many of them. Inside each
-partition a window over (partition, key) finds each row's predecessor; only a key's first row in
-a partition has its predecessor elsewhere, namely the last row of the previous non-empty
-partition. Those last rows (one per partition, a bounded table) are broadcast to fix the heads.
-Everything runs as built-in expressions; the range bounds are sampled once per query.
-
-The range path costs a second shuffle, so by default the largest key is measured first (a
-grouped count, aggregated map-side) and a plain per-key window is used when no key exceeds
-``HOT_KEY_ROWS`` rows.
+A window over a key alone sends all its rows to one task, so a key holding a third of the table would be
+processed serially. ``changes_in_order`` compares neighbours within (key, block) first, a block being
+one file or one day of the key's rows. Only the first row of each block then looks for the last
+value of the key's block before, among one row per block.
 """
 
 from __future__ import annotations
@@ -18,48 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over many tasks instead of being windowed in one.
-HOT_KEY_ROWS = 5_000_000
-
-
-def largest_key_rows(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent key (0 for an empty table); one small aggregation job."""
-    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).collect()[0][0]
-    return int(top or 0)
-
 
-def previous_in_order(df: DataFrame, key: str, order: list[str], values: list[str], prefix: str = "prev_",
-                      partitions: int | None = None, spread: bool | None = None,
-                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``df`` plus ``prefix + v`` for each value: the value of the row just before in ``order``
-    (ascending) within the same ``key``; null for a key's first row.
+def changes_in_order(df: DataFrame, key: str, blocks: list[str], order: list[str], value: str) -> DataFrame:
+    """Rows whose ``value`` differs from the one before of the same ``key``: key, blocks, old and new.
 
-    Rows that tie on (key, order) are taken in an arbitrary but fixed order. ``spread`` chooses
-    the range-partitioned path (True) or a per-key window (False); by default the largest key is
-    measured and the range path is taken when it exceeds ``hot_key_rows``.
+    Rows are ordered by ``blocks``, then ``order``, then ``value``, so exact copies make no change. A
+    key's first row is no change; rows with a null value are left out.
     """
-    if spread is None:
-        spread = largest_key_rows(df, key) > hot_key_rows
-    if not spread:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.select("*", *[F.lag(v).over(w).alias(f"{prefix}{v}") for v in values])
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("__part", F.spark_partition_id())
-    in_part = Window.partitionBy("__part", key).orderBy(*order)
-    local = ranged.select(
-        "*",
-        *[F.lag(v).over(in_part).alias(f"__local_{v}") for v in values],
-        (F.row_number().over(in_part) == 1).alias("__head"))
-    last_rows = ranged.groupBy("__part").agg(
-        F.max_by(F.struct(F.col(key).alias("key"), *[F.col(v) for v in values]),
-                 F.struct(key, *order)).alias("__last"))
-    # One row per non-empty partition: a bounded table, safe to order in one task and broadcast.
-    before = last_rows.select(
-        "__part", F.lag("__last").over(Window.orderBy("__part")).alias("__before"))
-    joined = local.join(F.broadcast(before), "__part", "left")
-    from_before = F.col("__head") & F.col("__before.key").eqNullSafe(F.col(key))
-    return joined.select(
-        *df.columns,
-        *[F.when(from_before, F.col(f"__before.{v}")).otherwise(F.col(f"__local_{v}")).alias(f"{prefix}{v}")
-          for v in values])
+    block = Window.partitionBy(key, *blocks)
+    inside = block.orderBy(*order, value)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.col("__place") == 1
+    rows = df.filter(F.col(value).isNotNull()).select(
+        key, *blocks, F.col(value).alias("new"), F.lag(value).over(inside).alias("__before"),
+        F.row_number().over(inside).alias("__place"), F.last(value).over(whole).alias("__last"),
+    ).filter(first | (F.col("__before") != F.col("new")))
+    # First rows of all the key's blocks meet in one window; other rows stay with their own block.
+    across = Window.partitionBy(key, F.when(~first, F.struct(*blocks))).orderBy(*blocks)
+    old = F.when(first, F.lag("__last").over(across)).otherwise(F.col("__before"))
+    return rows.select(key, *blocks, old.alias("old"), "new").filter(F.col("old") != F.col("new"))

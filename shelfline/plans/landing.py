@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import exceeds, field, parse_decimal_number, parse_integer, starts_with_ignore_case, trim_control
+from shelfline.functions.text import exceeds, field, parse_decimal_number, starts_with_ignore_case, trim_control
 from shelfline.functions.time import utc_date
 from shelfline.operators import aggregates as agg
 from shelfline.operators import joins, rows
-from shelfline.operators.ordered import HOT_KEY_ROWS, largest_key_rows, previous_in_order
+from shelfline.operators.ordered import changes_in_order
 from shelfline.operators.snapshots import latest_per_key, tag_source, union_all
 from shelfline.plans.catalog import DEFAULT_RUN_DATE, KEY, SPLIT_PRICE
 from shelfline.sources.product_lines import (
-    classify_lines, is_data_line, parse_lines_lenient, product_lines, quarantine_lines,
+    classify_lines, is_data_line, parse_lines_lenient, product_lines, quarantine_lines, repair_lines,
 )
 from shelfline.sources.tables import catalog_products, catalog_types, landing_lines
 
@@ -63,10 +63,10 @@ def join_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cogroup_join_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Inner, left, right and full join rows of types and lines, from one pass over each input.
+    """Inner, left, right and full join rows of types and lines, from one join.
 
     One full join (broadcast types, unshuffled lines) is expanded into the four kinds by whether
-    each side is present.
+    each side is present. Types without lines are found by a second pass over the lines' type ids.
     """
     types = trimmed_types(spark, folder).withColumn("__type_seen", F.lit(True))
     lines = valid_lines(spark, folder, []).withColumn("__line_seen", F.lit(True))
@@ -146,6 +146,14 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_lines(landing_lines(spark, folder))
 
 
+def repair_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines whose only fault is a comma inside the product name, as product rows.
+
+    Lines beyond repair give no row here and stay in ``quarantined_lines``.
+    """
+    return repair_lines(quarantined_lines(spark, folder)).select("line_id", "file_name", *PRODUCT_COLUMNS)
+
+
 def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per file and status, every delivery counted."""
     statuses = classify_lines(landing_lines(spark, folder), ["file_name"])
@@ -190,11 +198,15 @@ def winning_lines(lines: DataFrame) -> DataFrame:
 
 
 def apply_winners(catalog: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winners, plus the distinct catalogue rows of every product without one."""
-    untouched = (catalog.select(*PRODUCT_COLUMNS).distinct()
-                 .join(winners.select("product_id"), "product_id", "left_anti")
-                 .withColumn("source_date", F.lit(None).cast("date")))
-    return winners.unionByName(untouched)
+    """The winners, plus the distinct catalogue rows of every product without one.
+
+    One full join reads either side once; a winner met by several catalogue rows collapses again.
+    """
+    columns = [*PRODUCT_COLUMNS[1:], "source_date"]
+    won = winners.select("product_id", F.struct(*columns).alias("won"))
+    kept = catalog.select("product_id", F.struct(*VALUE_COLUMNS, F.lit(None).cast("date").alias("source_date")).alias("kept"))
+    return kept.join(won, "product_id", "full").select("product_id", F.coalesce("won", "kept").alias("row")).distinct().select(
+        "product_id", *[F.col(f"row.{c}").alias(c) for c in columns])
 
 
 def upsert_lines_into(catalog: DataFrame, lines: DataFrame) -> DataFrame:
@@ -228,71 +240,41 @@ def snapshot_diff(spark: SparkSession, folder: str, old: dt.date = dt.date(2026,
                   new: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
     """Per product in either snapshot: added, removed, changed or same, with both prices."""
     lines = valid_lines(spark, folder, LINE_ORDER).filter(F.col("snapshot_date").isin(old, new))
-    per_date = lines_per_date(lines)
-    o = per_date.filter(F.col("snapshot_date") == F.lit(old)).select(
-        "product_id", *[F.col(c).alias(f"o_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("o_seen"))
-    n = per_date.filter(F.col("snapshot_date") == F.lit(new)).select(
-        "product_id", *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("n_seen"))
-    both = o.join(n, "product_id", "full")
-    differs = ~(F.col("o_product_name").eqNullSafe(F.col("n_product_name"))
-                & F.col("o_product_type_id").eqNullSafe(F.col("n_product_type_id"))
-                & F.col("o_price").eqNullSafe(F.col("n_price")))
-    status = (F.when(F.col("o_seen").isNull(), F.lit("added"))
-              .when(F.col("n_seen").isNull(), F.lit("removed"))
-              .when(differs, F.lit("changed")).otherwise(F.lit("same")))
-    return both.select("product_id", status.alias("status"),
-                       F.col("o_price").alias("old_price"), F.col("n_price").alias("new_price"))
-
 
-def product_spread_needed(spark: SparkSession, folder: str) -> bool:
-    """Whether some product may hold more than ``HOT_KEY_ROWS`` lines.
+    def winner(day: dt.date):
+        return F.max_by(F.struct(*VALUE_COLUMNS), F.when(F.col("snapshot_date") == F.lit(day), F.struct("file_name", "line_no")))
 
-    Counts landed lines per product id read from field 1 alone: an upper bound on any product's
-    valid, dated or distinct lines, from a much lighter pass than the full parse.
-    """
-    first = parse_integer(trim_control(field(F.split(F.col("value"), ","), 1)), "bigint").alias("product_id")
-    ids = landing_lines(spark, folder).select(first).filter(F.col("product_id").isNotNull())
-    return largest_key_rows(ids, "product_id") > HOT_KEY_ROWS
+    both = lines.groupBy("product_id").agg(winner(old).alias("old"), winner(new).alias("new"))
+    status = (F.when(F.col("old").isNull(), F.lit("added"))
+              .when(F.col("new").isNull(), F.lit("removed"))
+              .when(F.col("old") != F.col("new"), F.lit("changed")).otherwise(F.lit("same")))
+    return both.select("product_id", status.alias("status"),
+                       F.col("old.price").alias("old_price"), F.col("new.price").alias("new_price"))
 
 
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every line whose price differs from the product's previous line (date, file, line order).
 
-    Exact copies of a re-delivered file are collapsed first; a copy never changes a price. The
-    previous line is found without a per-product window, so a product with a huge share of all
-    lines is still spread over many tasks.
+    Exact copies of a re-delivered file make no change. Lines are compared file by file, so a product
+    with a huge share of all lines is still spread over many tasks.
     """
-    lines = valid_lines(spark, folder, LINE_ORDER).select("product_id", *LINE_ORDER, "price").distinct()
-    with_prev = previous_in_order(lines, "product_id", LINE_ORDER, ["price"], spread=product_spread_needed(spark, folder))
-    changed = F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price"))
-    return with_prev.filter(changed).select("product_id", "snapshot_date", F.col("prev_price").alias("old_price"),
-                                            F.col("price").alias("new_price"))
+    changes = changes_in_order(valid_lines(spark, folder, LINE_ORDER), "product_id", LINE_ORDER[:2], LINE_ORDER[2:], "price")
+    return changes.select("product_id", "snapshot_date", F.col("old").alias("old_price"), F.col("new").alias("new_price"))
 
 
 def catalog_validity_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of each product: runs of equal (name, type, price) over its appearance dates.
 
     A version starts on a date whose values differ from the product's previous appearance; it
-    is valid until the next version starts. Both neighbours are found without per-product
-    windows: each start's predecessor start is looked up in order, then the starts are joined to
-    their successors on (product, date), a one-to-one join.
+    is valid until the next version starts. The lines are first reduced to one per product and
+    date, so a product's window holds no more rows than there are dates.
     """
-    per_date = lines_per_date(valid_lines(spark, folder, LINE_ORDER)).select("product_id", "snapshot_date", *VALUE_COLUMNS)
-    # One bound on the landed lines per product decides both lookups.
-    spread = product_spread_needed(spark, folder)
-    with_prev = previous_in_order(per_date, "product_id", ["snapshot_date"], ["snapshot_date", *VALUE_COLUMNS],
-                                  spread=spread)
-    same_as_prev = (F.col("prev_snapshot_date").isNotNull()
-                    & F.col("prev_product_name").eqNullSafe(F.col("product_name"))
-                    & F.col("prev_product_type_id").eqNullSafe(F.col("product_type_id"))
-                    & F.col("prev_price").eqNullSafe(F.col("price")))
-    starts = with_prev.filter(~same_as_prev).select("product_id", *VALUE_COLUMNS, F.col("snapshot_date").alias("valid_from"))
-    successors = previous_in_order(starts.select("product_id", "valid_from"), "product_id", ["valid_from"], ["valid_from"],
-                                   spread=spread)
-    next_start = successors.select("product_id", F.col("prev_valid_from").alias("valid_from"),
-                                   F.col("valid_from").alias("valid_to")).filter(F.col("valid_from").isNotNull())
-    return starts.join(next_start, ["product_id", "valid_from"], "left").select(
-        "product_id", *VALUE_COLUMNS, "valid_from", "valid_to")
+    per_date = lines_per_date(valid_lines(spark, folder, LINE_ORDER)).select(
+        "product_id", F.struct(*VALUE_COLUMNS).alias("values"), F.col("snapshot_date").alias("valid_from"))
+    dates = Window.partitionBy("product_id").orderBy("valid_from")
+    starts = per_date.withColumn("before", F.lag("values").over(dates)).filter(~F.col("before").eqNullSafe(F.col("values")))
+    return starts.select("product_id", *[F.col(f"values.{c}").alias(c) for c in VALUE_COLUMNS], "valid_from",
+                         F.lead("valid_from").over(dates).alias("valid_to"))
 
 
 def price_history_per_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,26 +320,22 @@ def approx_distinct_products_per_type(spark: SparkSession, folder: str) -> DataF
 def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per product in the catalogue or the files: catalog_only, files_only, same or differs.
 
-    Catalogue rows are left-joined to the one winning line of their product (a many-to-one join
-    whose skewed keys AQE can split) and aggregated per product; products found only in the
-    files come from an anti-join against the catalogue's distinct ids.
+    Equal catalogue rows are counted first; one full join then sets the rest beside the winning
+    line of their product.
     """
     merged = merged_lines(valid_lines(spark, folder, LINE_ORDER)).select(
-        "product_id", *[F.col(c).alias(f"m_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("__in_files"))
-    catalog = catalog_products(spark, folder).select(*PRODUCT_COLUMNS)
+        "product_id", *[F.col(c).alias(f"m_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("in_files"))
+    catalog = catalog_products(spark, folder).groupBy(*PRODUCT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     equal = F.coalesce((F.col("product_name") == F.col("m_product_name"))
                        & (F.col("product_type_id") == F.col("m_product_type_id"))
                        & (F.col("price") == F.col("m_price")), F.lit(False))
-    in_catalog = (catalog.join(merged, "product_id", "left")
-                  .groupBy("product_id")
-                  .agg(F.count(F.lit(1)).alias("catalog_rows"), F.max(equal).alias("__any_equal"),
-                       F.max("__in_files").alias("__in_files"), F.max("m_price").alias("file_price")))
-    status = (F.when(F.col("__in_files").isNull(), F.lit("catalog_only"))
-              .when(F.col("__any_equal"), F.lit("same")).otherwise(F.lit("differs")))
-    files_only = (merged.join(catalog.select("product_id").distinct(), "product_id", "left_anti")
-                  .select("product_id", F.lit("files_only").alias("status"), F.lit(0).cast("bigint").alias("catalog_rows"),
-                          F.col("m_price").alias("file_price")))
-    return in_catalog.select("product_id", status.alias("status"), "catalog_rows", "file_price").unionByName(files_only)
+    products = (catalog.join(merged, "product_id", "full").groupBy("product_id")
+                .agg(F.coalesce(F.sum("copies"), F.lit(0).cast("bigint")).alias("catalog_rows"), F.max(equal).alias("any_equal"),
+                     F.max("in_files").alias("in_files"), F.max("m_price").alias("file_price")))
+    status = (F.when(F.col("in_files").isNull(), F.lit("catalog_only"))
+              .when(F.col("catalog_rows") == 0, F.lit("files_only"))
+              .when(F.col("any_equal"), F.lit("same")).otherwise(F.lit("differs")))
+    return products.select("product_id", status.alias("status"), "catalog_rows", "file_price")
 
 
 def new_products_per_day(spark: SparkSession, folder: str) -> DataFrame:

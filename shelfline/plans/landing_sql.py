@@ -237,3 +237,15 @@ TYPE_MIX_PER_SNAPSHOT_SQL = PRODUCT_LINES + """
 SELECT snapshot_date, product_type_id, count(*) AS lines, CAST(sum(price) AS BIGINT) AS total_price
 FROM product_lines GROUP BY snapshot_date, product_type_id
 """
+
+REPAIR_QUARANTINED_LINES_SQL = f"""
+WITH {CLASSIFIED_LINES}, ends AS (
+  SELECT *, {trimmed('parts[len(parts) - 1]')} AS type_text, {trimmed('parts[len(parts)]')} AS price_text
+  FROM classified WHERE status NOT IN ('valid', 'blank', 'header') AND len(parts) > 4
+)
+SELECT line_id, file_name, CAST(f1 AS BIGINT) AS product_id,
+       {trimmed("array_to_string(parts[2:len(parts) - 2], ',')")} AS product_name,
+       CAST(type_text AS INTEGER) AS product_type_id, CAST(price_text AS INTEGER) AS price
+FROM ends
+WHERE {_is_int('f1', 'BIGINT')} AND {_is_int('type_text', 'INTEGER')} AND {_is_int('price_text', 'INTEGER')}
+"""

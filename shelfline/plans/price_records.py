@@ -1,6 +1,7 @@
 """Queries over schemaless price records (``price_records``).
 
-Each payload is parsed once into a VARIANT and the typed fields are read from it. A record may be
+Each payload is parsed once into a VARIANT and the typed fields are read from it by a one-row generator,
+below which no later filter can move and parse again. A record may be
 delivered more than once; copies share a ``record_id`` and are equal, so deduplication is a hash
 ``distinct`` over the small parsed columns rather than over the raw payload text.
 """
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from shelfline.functions.json import json_integer, json_number, json_string, parse_json
 from shelfline.functions.time import hours_between, parse_iso_utc, utc_date
 from shelfline.operators import joins
+from shelfline.operators.aggregates import group_collect
 from shelfline.operators.rows import drop_incomplete
+from shelfline.plans.landing import LINE_ORDER, lines_per_date, valid_lines
 from shelfline.sources.tables import catalog_products, catalog_types, price_records
 
 LATE_AFTER_HOURS = 24.0
@@ -24,16 +27,18 @@ def parse_price_records(records: DataFrame, fields: list[str]) -> DataFrame:
 
     ``user_id``: "UserID" when a JSON string, kept exactly; ``price``: "Price" when a JSON number,
     as double; ``product_id``: "ProductId" when a JSON integer; ``event_time``: "EventTime" when
-    text of the form yyyy-MM-ddTHH:mm:ssZ. Anything else is null.
+    text of the form yyyy-MM-ddTHH:mm:ssZ; ``channel``: "Channel" when a JSON string. Anything else is null.
     """
-    v = parse_json("payload")
+    v = F.col("__json")
     exprs = {
         "user_id": json_string(v, "UserID"),
         "price": json_number(v, "Price"),
         "product_id": json_integer(v, "ProductId"),
         "event_time": parse_iso_utc(json_string(v, "EventTime")),
+        "channel": json_string(v, "Channel"),
     }
-    return records.select("record_id", "received_at", *[exprs[f].alias(f) for f in fields])
+    parsed = records.select("record_id", "received_at", parse_json("payload").alias("__json"))
+    return parsed.select("record_id", "received_at", F.inline(F.array(F.struct(*[exprs[f].alias(f) for f in fields]))))
 
 
 def distinct_records(spark: SparkSession, folder: str, fields: list[str]) -> DataFrame:
@@ -109,6 +114,21 @@ def join_prices_to_products(spark: SparkSession, folder: str) -> DataFrame:
         "record_id", "product_id", "product_name", "list_price", "paid_price")
 
 
+def paid_vs_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's price beside the list price in force on its event date (null before the first).
+
+    A product's list prices are gathered into one row, a value per snapshot date, so records meet one
+    row each however long the history is.
+    """
+    paid = distinct_records(spark, folder, ["product_id", "price", "event_time"]).dropna(subset=["product_id", "price", "event_time"])
+    lines = lines_per_date(valid_lines(spark, folder, LINE_ORDER))
+    history = group_collect(lines, "product_id", F.struct("snapshot_date", "price"), "history", sort=False)
+    dated = paid.select("record_id", "product_id", utc_date(F.col("event_time")).alias("event_date"), F.col("price").alias("paid_price"))
+    in_force = F.array_max(F.filter("history", lambda h: h["snapshot_date"] <= F.col("event_date")))
+    return (dated.join(history, "product_id", "left").withColumn("listed", in_force)
+            .select("record_id", "product_id", "event_date", "paid_price", F.col("listed.price").alias("list_price"), F.col("listed.snapshot_date").alias("list_date")))
+
+
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of distinct user ids over all records."""
     users = parse_price_records(price_records(spark, folder), ["user_id"])

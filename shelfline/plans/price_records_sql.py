@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the price-record queries in ``shelfline.plans.price_records``."""
 
+from shelfline.plans.landing_sql import PRODUCT_LINES
+
 PARSED_RECORDS = """
 WITH parsed AS (
   SELECT record_id, received_at,
@@ -10,7 +12,8 @@ WITH parsed AS (
               THEN TRY_CAST(json_extract(payload, '$.ProductId') AS BIGINT) END AS product_id,
          CASE WHEN json_type(payload, '$.EventTime') = 'VARCHAR'
                    AND regexp_full_match(payload ->> '$.EventTime', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
-              THEN TRY_STRPTIME(payload ->> '$.EventTime', '%Y-%m-%dT%H:%M:%SZ') END AS event_time
+              THEN TRY_STRPTIME(payload ->> '$.EventTime', '%Y-%m-%dT%H:%M:%SZ') END AS event_time,
+         CASE WHEN json_type(payload, '$.Channel') = 'VARCHAR' THEN payload ->> '$.Channel' END AS channel
   FROM price_records
 ), records AS (
   SELECT DISTINCT ON (record_id) * FROM parsed
@@ -62,3 +65,15 @@ JOIN_PRICES_TO_PRODUCTS_SQL = PARSED_RECORDS + """
 SELECT r.record_id, c.product_id, c.product_name, c.price AS list_price, r.price AS paid_price
 FROM parsed r JOIN catalog_products c ON r.product_id = c.product_id
 """
+
+PAID_VS_LIST_PRICE_SQL = PRODUCT_LINES + "," + PARSED_RECORDS.replace("WITH", "", 1) + """
+SELECT r.record_id, r.product_id, CAST(r.event_time AS DATE) AS event_date, r.price AS paid_price,
+       d.price AS list_price, d.snapshot_date AS list_date
+FROM records r ASOF LEFT JOIN per_date d ON r.product_id = d.product_id AND CAST(r.event_time AS DATE) >= d.snapshot_date
+WHERE r.product_id IS NOT NULL AND r.price IS NOT NULL AND r.event_time IS NOT NULL
+"""
+
+HOURLY_CHANNEL_PRICES_SQL = PARSED_RECORDS + """
+SELECT date_trunc('hour', event_time) AS hour, channel, count(*) AS records, coalesce(sum(price), 0.0) AS total_price
+FROM records WHERE event_time IS NOT NULL GROUP BY ALL
+"""

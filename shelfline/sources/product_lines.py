@@ -123,6 +123,30 @@ def product_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parse_once(lines, keep).filter(valid).select(*keep, *PRODUCT_COLUMNS)
 
 
+def repair_lines(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines that are right once the extra commas are taken as part of the name.
+
+    Such a line has more than four fields, an id in the first, and type id and price in the last two.
+    """
+    parts = _fields(F.col("value"))
+    at = {"product_id": (F.get(parts, 0), "bigint"), "product_type_id": (F.try_element_at(parts, F.lit(-2)), "int"), "price": (F.try_element_at(parts, F.lit(-1)), "int")}
+    name = trim_control(F.array_join(F.slice(parts, 2, F.size(parts) - 3), ","))
+    typed = [parse_integer(trim_control(text), kind).alias(c) for c, (text, kind) in at.items()]
+    return (quarantined.filter(F.size(parts) > 4).select(*quarantined.columns, *typed, name.alias("product_name"))
+            .dropna(subset=list(at)))
+
+
+def load_strict(lines: DataFrame) -> DataFrame:
+    """product_id, product_name and price of every data line; one malformed line fails the whole job.
+
+    The check is a filter, so it covers every field of every line, whichever columns are used later.
+    """
+    status = status_of_parsed()
+    fault = F.raise_error(F.concat(F.lit("malformed product line ("), status, F.lit("): "), F.col("value")))
+    data = parse_once(lines, []).filter(~status.isin(STATUS_BLANK, STATUS_HEADER))
+    return data.filter(F.when(status != STATUS_VALID, fault).otherwise(F.lit(True))).select("product_id", "product_name", "price")
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Data lines that fail to parse, with where they came from and why."""
     keep = ["line_id", "file_name", "line_no"]

@@ -1,4 +1,4 @@
-"""Streaming per-user price totals from arriving price records.
+"""Streaming totals per user, and per hour and sales channel, from arriving price records.
 
 Copies of a record share its ``record_id``. By default every id ever seen stays in the state store, on
 disk, so a record counts once however late it arrives. A ``dedupe_delay`` bounds that state; give one
@@ -14,6 +14,7 @@ from shelfline.plans.price_records import parse_price_records
 from shelfline.streaming.tables import KeyedTable
 
 RECORD_SCHEMA = "record_id bigint, received_at timestamp, payload string"
+HOURLY_SCHEMA = "hour timestamp, channel string, records bigint, total_price double"
 TOTALS_SCHEMA = "user_id string, n bigint, total_price double, mean_price double"
 
 
@@ -49,3 +50,23 @@ def user_totals_stream(stream: DataFrame, target_path: str, checkpoint: str, ded
 
 def read_user_totals(spark: SparkSession, target_path: str) -> DataFrame:
     return KeyedTable(target_path, "user_id").read(spark, TOTALS_SCHEMA)
+
+
+def hourly_channel_stream(stream: DataFrame, target_path: str, checkpoint: str, available_now: bool = True):
+    """Maintain records and total price per UTC hour of the event and channel, upserted per batch.
+
+    A record counts in its event's hour however late it arrives, and once however often.
+    """
+    target = KeyedTable(target_path, ["hour", "channel"])
+    records = parse_price_records(stream, ["event_time", "channel", "price"]).dropDuplicates(["record_id"]).filter(F.col("event_time").isNotNull())
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    totals = records.groupBy(hour.alias("hour"), "channel").agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("total_price"))
+    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: target.upsert(batch.sparkSession, batch_id, batch)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_hourly_channels(spark: SparkSession, target_path: str) -> DataFrame:
+    return KeyedTable(target_path, ["hour", "channel"]).read(spark, HOURLY_SCHEMA)

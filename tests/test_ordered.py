@@ -1,35 +1,27 @@
-"""previous_in_order equals a per-key window lag, with a hot key spread over many partitions."""
+"""changes_in_order equals a per-key window lag, also for a key with most rows and an unused column."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.ordered import previous_in_order
+from shelfline.operators.ordered import changes_in_order
 
 
-@pytest.mark.parametrize("partitions,spread,hot", [(1, True, 0), (3, True, 0), (13, True, 0), (40, True, 0),
-                                                   (8, None, 10**9), (8, None, 100), (8, False, 0)])
-def test_matches_window_lag(spark, partitions, spread, hot):
+def test_matches_window_lag(spark):
     rng = random.Random(3)
-    orders = rng.sample(range(10**7), 12000)
-    rows = [(k if rng.random() > 0.5 else 1, orders[k], rng.randint(0, 50)) for k in range(2000)]
-    rows += [(1, orders[2000 + i], i % 7) for i in range(10000)]  # one key with most rows
-    rows += [(None, 5, 1), (None, 6, 2)]
-    df = spark.createDataFrame(rows, "k int, o int, v int").repartition(5)
-    got = previous_in_order(df, "k", ["o"], ["v", "o"], partitions=partitions, spread=spread, hot_key_rows=hot)
-    w = Window.partitionBy("k").orderBy("o")
-    want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lag("o").over(w).alias("prev_o"))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-
-
-def test_hot_key_spreads_over_partitions(spark):
-    df = spark.range(0, 5000).select(F.lit(1).alias("k"), F.col("id").alias("o"), (F.col("id") % 3).alias("v"))
-    got = previous_in_order(df, "k", ["o"], ["v"], partitions=8, hot_key_rows=1000)
-    assert "rangepartitioning" in got._jdf.queryExecution().executedPlan().toString()
-    parts = df.repartitionByRange(8, "k", "o").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert parts > 1
-    assert got.filter("prev_v is null").count() == 1
+    rows = [(1 if rng.random() < 0.7 else rng.randrange(300), rng.randrange(40), i, rng.randrange(4), f"extra {i}") for i in range(8000)]
+    rows += [(None, 5, 1, 1, None), (None, 6, 2, 2, None), (7, 3, 1, None, "")]
+    df = spark.createDataFrame(rows, "k int, day int, place int, v int, extra string").repartition(5)
+    copied = df.unionByName(df.filter("day % 5 = 0"))
+    w = Window.partitionBy("k").orderBy("day", "place")
+    want = df.filter("v is not null").select("k", "day", F.lag("v").over(w).alias("old"), F.col("v").alias("new")).filter("old <> new")
+    for given in (df, copied):
+        got = changes_in_order(given, "k", ["day"], ["place"], "v")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_empty_table(spark):
+    assert changes_in_order(spark.createDataFrame([], "k int, day int, place int, v int"), "k", ["day"], ["place"], "v").count() == 0

@@ -86,3 +86,16 @@ def test_settings_scale_with_input():
     big = settings_for_input(100 * 1024**4)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+
+
+@pytest.mark.parametrize("query", [landing.catalog_validity_ranges, landing.price_change_history, landing.snapshot_diff,
+                                   landing.upsert_catalog, landing.catalog_reconciliation])
+def test_lines_are_read_once(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 1
+
+
+def test_json_is_parsed_once(spark, sf0001):
+    for query in (price_records.late_price_records, price_records.extract_user_prices):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("parsejson(") + plan.lower().count("parse_json(") == 1
