@@ -1,11 +1,12 @@
 """Removal of repeated passages, found by winnowing over line hashes.
 
-A window is the shortest run of lines, from any line on, that has ``min_words`` words. Each window
-selects the smallest line hash in it as a fingerprint, so two texts that share a run of that many
-words are guaranteed to share a fingerprint. Fingerprints that occur once are dropped, which
-leaves little of most corpora. The positions of the others are joined and their windows compared
-whole: a window whose lines all occur earlier is a repeat. Repeated windows that overlap chain up in
-both directions to the full length of the match, which is then deleted from the later text.
+A window is the shortest run of lines, from any line on or back from any line, that has ``min_words``
+words. Each window from a line on selects the smallest line hash in it as a fingerprint, so two texts
+that share a run of that many words are guaranteed to share a fingerprint. Fingerprints that occur once
+are dropped, which leaves little of most corpora. The positions of the others are joined and their
+windows compared whole: a window whose lines all occur earlier is a repeat. Each line of a match lies
+in a window from it on or in the one back from the match's last line, so repeated windows cover the
+match in full length, which is then deleted from the later text.
 """
 
 from __future__ import annotations
@@ -26,14 +27,18 @@ WINDOWS_DDL = "row long, doc_id long, first int, last int, run long, print long,
 def windows(text: bytes, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
     """Each window of a text: first and last line, hash of its lines, its fingerprint, and 1 where no earlier window selects that line.
 
-    Lines are compared by their words; lines without words don't count.
+    Lines are compared by their words; lines without words don't count. A window back from a line has the
+    fingerprint of the window from its first line on, which it contains.
     """
     from xxhash import xxh64_intdigest
 
     lines = [(at, words) for at, line in enumerate(text.split(b"\n")) if (words := line.split())]
     hashes = [xxh64_intdigest(b" ".join(words)) for _, words in lines]
     ends = np.cumsum([len(words) for _, words in lines])
-    last = np.searchsorted(ends, np.concatenate(([0], ends[:-1])) + min_words).tolist() if lines else []
+    starts = np.concatenate(([0], ends[:-1])) if lines else ends
+    last = np.searchsorted(ends, starts + min_words).tolist()
+    back = np.searchsorted(starts, ends - min_words, "right") - 1  # first line of the window back from each line
+    reach = np.searchsorted(back, np.arange(len(lines) + 1)).tolist()
     chosen, signed = -1, 1 << 63
     for i, j in enumerate(last):
         if j == len(lines):
@@ -42,8 +47,9 @@ def windows(text: bytes, min_words: int) -> Iterator[tuple[int, int, int, int, i
             at = min(range(i, j + 1), key=hashes.__getitem__)
         else:
             at = min(range(chosen, j + 1), key=hashes.__getitem__)
-        run = xxh64_intdigest(np.array(hashes[i : j + 1], "<u8").tobytes())
-        yield lines[i][0], lines[j][0], run - signed, hashes[at] - signed, int(at != chosen)
+        for end in (j, *(x for x in range(reach[i], reach[i + 1]) if x != j)):
+            run = xxh64_intdigest(np.array(hashes[i : end + 1], "<u8").tobytes())
+            yield lines[i][0], lines[end][0], run - signed, hashes[at] - signed, int(end == j and at != chosen)
         chosen = at
 
 

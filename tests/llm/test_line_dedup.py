@@ -9,29 +9,34 @@ from tests.llm.made import odd_texts, table
 
 
 def brute_force(texts, least):
-    """Delete each window of lines that reaches ``least`` words and stands anywhere earlier."""
+    """Delete each run of lines, however long, that has ``least`` words or more and stands anywhere earlier."""
     seen, out = {}, {}
     for doc, text in sorted(texts.items()):
         if text is None:
             out[doc] = None
             continue
         raw = text.split("\n")
-        lines = [(i, w) for i, line in enumerate(raw) if (w := line.encode().split())]
+        lines = [(i, b" ".join(w), len(w)) for i, line in enumerate(raw) if (w := line.encode().split())]
         gone = set()
         for i in range(len(lines)):
-            count, j = 0, i
-            while j < len(lines) and count < least:
-                count += len(lines[j][1])
-                j += 1
-            if count >= least:
-                key = tuple(b" ".join(w) for _, w in lines[i:j])
-                first = seen.setdefault(key, (doc, lines[i][0], lines[j - 1][0]))
-                if first[0] != doc or lines[i][0] > first[2]:
-                    gone |= set(range(lines[i][0], lines[j - 1][0] + 1))
+            count, key = 0, 0
+            for j in range(i, len(lines)):
+                count, key = count + lines[j][2], hash((key, lines[j][1]))
+                if count >= least:
+                    first = seen.setdefault(key, (doc, lines[j][0]))
+                    if first[0] != doc or lines[i][0] > first[1]:
+                        gone |= set(range(lines[i][0], lines[j][0] + 1))
         out[doc] = text if not gone else "\n".join(x for i, x in enumerate(raw) if i not in gone)
     return out
 
 
+def test_short_lines_after_a_long_one_go_too(spark):
+    long, short = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(20))
+    texts = {1: f"{long}\n{short}\nfirst", 2: f"{long}\n{short}\nsecond", 3: f"{short}\n{long}\n{short}"}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {1: texts[1], 2: "second", 3: short}
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_equals_brute_force(spark, seed):
     rng = random.Random(seed)
