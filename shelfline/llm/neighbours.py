@@ -2,8 +2,9 @@
 
 Each vector starts with its best neighbours in a few random blocks. Then, round by round, the neighbours
 of a vector (in both directions) are compared with each other, since neighbours of neighbours tend to
-be neighbours; only pairs with a link that is new since the last round are. A query starts from its own
-links and follows those of the best vectors found so far, until its best ones lead no further.
+be neighbours; only pairs with a link that is new since the last round are. Where very many vectors link
+to one, its neighbours meet in blocks of bounded size, dealt at random anew in each round, and all pairs
+of a block are compared. A query starts from its own links and follows those of the best vectors found so far, until its best ones lead no further.
 
 The graph holds each distinct vector once. Vectors travel as one byte per component, once to each
 task that needs them; the final scores are exact. The method is approximate: README.md tells the
@@ -81,13 +82,13 @@ def _with_vectors(links: DataFrame, points: DataFrame, part: Column, *needed: st
 
 
 def _opened(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Ids (sorted) and vectors of a task, and its links with a and b as places among them."""
+    """Ids (sorted) and vectors of a task, and its links with b as a place among them."""
     is_vector = table.column("code").is_valid()
     vectors = table.filter(is_vector).sort_by("a")
     links = table.filter(pc.invert(is_vector))
     ids = vectors.column("a").to_numpy()
     return ids, _decoded(vectors.column("code"), vectors.column("scale")), [
-        np.searchsorted(ids, links.column("a").to_numpy()), np.searchsorted(ids, links.column("b").to_numpy()), links.column("score").to_numpy().copy(), links.column("fresh").to_numpy(),
+        links.column("a").to_numpy(), np.searchsorted(ids, links.column("b").to_numpy()), links.column("score").to_numpy().copy(), links.column("fresh").to_numpy(),
     ]
 
 
@@ -120,16 +121,23 @@ def neighbour_graph(points: DataFrame, k: int = 50, rounds: int = 6, block: int
         return saved(dealt, "neighbour-links")
     links = _merged(dealt, k)
 
-    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        """``a`` is the vector in whose group its neighbours ``b`` meet; ``score`` is the least score that b's own list still takes."""
+    def compare(table: pa.Table, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+        """``a`` names a group in which the neighbours ``b`` meet; ``score`` is the least score that b's own list still takes.
+
+        Holds about ``most`` found pairs at once.
+        """
         ids, x, (a, b, least, fresh) = _opened(table)
-        mixed = np.random.default_rng(len(a)).permutation(len(a))
-        order = mixed[np.lexsort((~fresh[mixed], a[mixed]))]
+        order = np.lexsort((~fresh, a))
         a, b, least, fresh = a[order], b[order], least[order], fresh[order]
         edges = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1], [True])))
-        found = []
+        found, held = [], 0
+
+        def best() -> Iterator[pa.RecordBatch]:
+            i, j, score = (np.concatenate(c) for c in zip(*found, strict=True))
+            i, j, score, new = _best(i, j, score, np.ones(len(i), bool), k)
+            yield from _links(ids[i], ids[j], score, new)
+
         for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            high = min(high, low + 2 * k)
             who, first = np.unique(b[low:high], return_index=True)
             new, need = fresh[low:high][first], least[low:high][first]
             if new.any():
@@ -137,16 +145,23 @@ def neighbour_graph(points: DataFrame, k: int = 50, rounds: int = 6, block: int
                 i, j = np.nonzero((scores > need[:, None]) & (new[:, None] | new))
                 apart = i != j
                 found.append((who[i[apart]], who[j[apart]], scores[i[apart], j[apart]]))
+                held += len(found[-1][0])
+            if held > most:
+                yield from best()
+                found, held = [], 0
         if found:
-            a, b, score = (np.concatenate(c) for c in zip(*found, strict=True))
-            a, b, score, fresh = _best(a, b, score, np.ones(len(a), bool), k)
-            yield from _links(ids[a], ids[b], score, fresh)
+            yield from best()
 
-    for _ in range(rounds):
+    room = 4 * k
+    for turn in range(rounds):
         least = links.groupBy(F.col("a").alias("id")).agg(F.when(F.count("*") < k, float("-inf")).otherwise(F.min("score")).cast("float").alias("least"))
         both = links.select("a", "b", "fresh").union(links.select("b", "a", "fresh"))
-        groups = both.join(least, F.col("b") == F.col("id")).select("a", "b", F.col("least").alias("score"), "fresh")
-        part = F.pmod(F.xxhash64("a"), F.lit(_parts(points))).cast("int")
+        crowded = both.groupBy(F.col("a").alias("hub")).agg(F.ceil(F.count("*") / room).alias("blocks")).where("blocks > 1")
+        block = F.coalesce(F.pmod(F.xxhash64("a", "b", F.lit(turn)), F.col("blocks")), F.lit(0))
+        groups = both.join(least, F.col("b") == F.col("id")).join(crowded, F.col("a") == F.col("hub"), "left").select(
+            F.xxhash64("a", block).alias("a"), "b", F.col("least").alias("score"), (F.col("fresh") | F.col("blocks").isNotNull()).alias("fresh"),
+        )
+        part = F.pmod("a", F.lit(_parts(points))).cast("int")
         better = _with_vectors(groups, points, part, "b").mapInArrow(_whole(compare), LINKS_DDL)
         links = _merged(links.withColumn("fresh", F.lit(False)).union(better), k)
         if links.where("fresh").count() < settled * k * count:
@@ -164,6 +179,7 @@ def search(queries: DataFrame, links: DataFrame, points: DataFrame, keep: int =
 
     def follow(table: pa.Table) -> Iterator[pa.RecordBatch]:
         ids, x, (a, b, score, fresh) = _opened(table)
+        a = np.searchsorted(ids, a)
         new = np.flatnonzero(np.isnan(score))
         for at in range(0, len(new), 200_000):
             some = new[at : at + 200_000]

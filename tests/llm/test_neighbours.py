@@ -39,6 +39,19 @@ def test_descent_finds_nearly_all(spark):
     assert len(got) == len(true) and len(true & {(r.query_id, r.vec_id) for r in got}) > 0.9 * len(true)
 
 
+def test_graph_holds_where_many_link_to_a_few(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(6000, 24)) * np.exp(0.3 * rng.normal(size=(6000, 1)))  # the longest vectors are near to hundreds
+    scale = np.abs(x).max(axis=1) / 127
+    codes = np.round(x / scale[:, None]).astype(np.int8)
+    points = spark.createDataFrame([(i, c.tobytes(), float(s)) for i, (c, s) in enumerate(zip(codes, scale, strict=True))], "point long, code binary, scale float")
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    true = {(i, j) for i, row in enumerate(np.argpartition(-scores, 10, axis=1)[:, :10].tolist()) for j in row}
+    found = {(r.a, r.b) for r in neighbour_graph(points, k=10).collect()}
+    assert len(true & found) > 0.9 * len(true)
+
+
 def test_odd_tables(spark):
     ask = F.lit(True)
     assert nearest(spark.createDataFrame([], DDL), ask).count() == 0
