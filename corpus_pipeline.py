@@ -28,9 +28,16 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    others = near_duplicates(docs, shingle=3, distance=3).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(others, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep one row of each group of near duplicates: that with the smallest doc_id, null last.
+
+    Every row counts by itself, so one of several equal rows stays.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(place).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
