@@ -156,11 +156,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> D
     return docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("labelled")).select("text", "domain")
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS, most: float | None = None) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS, most: float | None = None, whole: str | None = None) -> DataFrame:
     """How often to take each row of ``docs`` so that its tokens (words) meet ``weights``.
 
     Returns doc_id, tokens, a chance for each domain, rate, and copies: the rate rounded up or down by a hash
-    of doc_id so that the expected count equals it. The total stays that of ``docs``. Null and blank texts have no
+    of doc_id so that the expected count equals it. The total stays that of ``docs``, unless the
+    domain ``whole`` has more than its weight: its target is never below what is there. Null and blank texts have no
     tokens and get the rate of their chances; without labels every domain is as likely for each row.
     """
     model = train(labelled_sample(docs, labels), tuple(weights))
@@ -170,7 +171,11 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
     )
     members = saved(members, "mixing-members")
     total = members.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    rate = fit_rates(members, [w / sum(weights.values()) * total for w in weights.values()], most)
+    targets = {name: w / sum(weights.values()) * total for name, w in weights.items()}
+    if whole in targets:
+        present = _totals(members, F.lit(1.0), [F.col("chances")[list(weights).index(whole)]])[0]
+        targets[whole] = max(targets[whole], present)
+    rate = fit_rates(members, list(targets.values()), most)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     chances = [F.col("chances")[i].alias(name) for i, name in enumerate(weights)]
     rated = members.select("doc_id", "tokens", "chances", rate.alias("rate"))
@@ -180,9 +185,9 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """The rows of ``docs`` to keep for ``weights``: each at most once, with all columns.
 
-    Rows with a null doc_id stay. Rows that share a doc_id stay or go together.
+    Good text is never thinned out to meet its weight. Rows with a null doc_id stay. Rows that share a doc_id stay or go together.
     """
-    gone = mixing_rates(docs, labels, weights, most=1.0).where("copies = 0").select(F.col("doc_id").alias("_gone")).distinct()
+    gone = mixing_rates(docs, labels, weights, most=1.0, whole="good").where("copies = 0").select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
 
 

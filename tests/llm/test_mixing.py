@@ -49,6 +49,15 @@ def test_mix_keeps_good_rows_whole(spark):
     assert len(good & ids) > 0.99 * len(good) and len(toxic & ids) < 0.1 * len(toxic)
 
 
+def test_mix_keeps_good_rows_above_their_weight(spark):
+    texts, labels = corpus(seed=3)
+    good = {i for i, quality, toxic in labels if quality and not toxic}
+    some = good | set(sorted(set(texts) - good)[:6])
+    docs = table(spark, {i: texts[i] for i in some})
+    ids = {r.doc_id for r in mix(docs, spark.createDataFrame([x for x in labels if x[0] in some], LABELS), {"good": 0.8, "poor": 0.2, "toxic": 0.0}).collect()}
+    assert len(good & ids) > 0.99 * len(good)
+
+
 def test_odd_tables(spark):
     none = spark.createDataFrame([], LABELS)
     texts = {1: None, 2: "", 3: "a b", 4: "a b"}
