@@ -100,3 +100,13 @@ def approx_quantiles_per_key(df: DataFrame, key: str, c: str, quantiles: list[fl
     q = F.percentile_approx(F.col(c), quantiles, accuracy)
     agg = df.filter(F.col(c).isNotNull()).groupBy(key).agg(F.count(c).alias("n"), q.alias("__q"))
     return agg.select(key, "n", *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+
+
+def subtotals(df: DataFrame, dimensions: list[str], *measures: Column) -> DataFrame:
+    """``measures`` for every subset of ``dimensions``, from one pass.
+
+    ``grouped_by`` names a row's subset, joined by commas and empty for the grand total. It tells a group whose value is
+    null from a subtotal, where the column is null because it isn't grouped by.
+    """
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in dimensions])
+    return df.cube(*dimensions).agg(named.alias("grouped_by"), *measures)

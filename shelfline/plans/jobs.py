@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.plans import catalog, landing, price_records, votes
+from shelfline.plans.state_history import StateHistory
 from shelfline.session import state_dir
 from shelfline.sources.product_lines import quarantine_lines
 from shelfline.sources.sinks import write_delimited, write_lines, write_routes
@@ -52,6 +53,7 @@ JOB_OUTPUTS = {
     "conform_vote_records": "votes",
     "dedupe_price_records": "price_records",
     "validate_product_lines": "quarantine",
+    "redelivery_check": "redelivery_check",
     "export_catalog_by_type": "catalog_by_type",
 }
 
@@ -176,23 +178,31 @@ def run_upsert_catalog(spark: SparkSession, folder: str, out: str, version: str)
 
 
 def run_daily_catalog_refresh(spark: SparkSession, folder: str, out: str, as_of: dt.date) -> str:
-    """The catalogue state as of ``as_of`` in its own version folder; a rerun overwrites it.
+    """Bring the dated catalogue table up to ``as_of`` and return the folder of its state then.
 
-    The date's invalid lines are quarantined next to it.
+    Only that date's files, and others that landed since the last run, are applied, to the state before them. A rerun finds the
+    date finished. The date's invalid lines are quarantined next to the table.
     """
-    day = as_of.isoformat()
-    lines = landing_lines(spark, folder).filter(F.col("snapshot_date") == F.lit(as_of))
-    quarantine_lines(lines).write.mode("overwrite").parquet(_out(out, f"quarantine_by_date/snapshot_date={day}"))
-    path = _out(out, f"catalog_state/as_of={day}")
-    # Winners as of the date are written once and reused, so the lines are parsed a single time.
-    winners_path = _out(out, f"catalog_state_winners/as_of={day}")
-    dated = landing.valid_lines(spark, folder, landing.LINE_ORDER).filter(F.col("snapshot_date") <= F.lit(as_of))
-    landing.winning_lines(dated).write.mode("overwrite").parquet(winners_path)
-    state = landing.apply_winners(catalog_products(spark, folder), spark.read.parquet(winners_path))
-    state.write.mode("overwrite").parquet(path)
+    lines = landing_lines(spark, folder)
+    quarantine_lines(lines.filter(F.col("snapshot_date") == F.lit(as_of))).write.mode("overwrite").parquet(
+        _out(out, f"quarantine_by_date/snapshot_date={as_of.isoformat()}"))
+    history = StateHistory(spark, _out(out, "catalog_state"))
+    history.refresh(catalog_products(spark, folder).select(*landing.PRODUCT_COLUMNS), lines, since=as_of, until=as_of)
+    path = history.folder(as_of)
+    if path is None:
+        raise ValueError(f"no product file is dated {as_of} or has been before")
     return path
 
 
+def run_redelivery_check(spark: SparkSession, folder: str, out: str) -> None:
+    """The lines that each re-delivery added or removed, with how many, and the report made from the same comparison."""
+    compared = _out(out, "redelivery_lines")
+    landing.delivery_differences(spark, folder).write.mode("overwrite").parquet(compared)
+    differences = spark.read.parquet(compared)
+    landing.changed_lines(differences).write.mode("overwrite").parquet(_out(out, "redelivery_changes"))
+    landing.redelivery_report(differences).write.mode("overwrite").parquet(_out(out, "redelivery_check"))
+
+
 def export_by_type(df: DataFrame, path: str, key: str = "product_type_id") -> None:
     """Delimited text with a header, one folder per key value (null gets its own); replaces ``path``.
 
@@ -288,6 +298,7 @@ def catalog_batch_run(spark: SparkSession, folder: str, out: str | None = None,
         "catalog_validity_ranges": lambda: run_catalog_validity_ranges(spark, folder, out),
         "current_catalog_listing": lambda: run_current_catalog_listing(spark, folder, out, **text),
         "validate_product_lines": lambda: run_validate_product_lines(spark, folder, out),
+        "redelivery_check": lambda: run_redelivery_check(spark, folder, out),
         "export_catalog_by_type": lambda: run_export_catalog_by_type(spark, folder, out),
         "conform_vote_records": lambda: run_conform_vote_records(spark, folder, out),
         "dedupe_price_records": lambda: run_dedupe_price_records(spark, folder, out),

@@ -28,6 +28,8 @@ PRODUCT_COLUMNS = ["product_id", "product_name", "product_type_id", "price"]
 VALUE_COLUMNS = ["product_name", "product_type_id", "price"]
 # Order of a product's lines: newest snapshot date, then greatest file name, then line number.
 LINE_ORDER = ["snapshot_date", "file_name", "line_no"]
+# With the line id, which alone tells deliveries of one file apart.
+DELIVERY_ORDER = [*LINE_ORDER, "line_id"]
 
 
 def valid_lines(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
@@ -165,9 +167,9 @@ def load_products_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines_lenient(landing_lines(spark, folder), ["line_id", "file_name"])
 
 
-def merged_lines(lines: DataFrame) -> DataFrame:
+def merged_lines(lines: DataFrame, order: list[str] = LINE_ORDER) -> DataFrame:
     """One winning line per product: latest snapshot date, then file name, then line number."""
-    return latest_per_key(lines, "product_id", LINE_ORDER, VALUE_COLUMNS)
+    return latest_per_key(lines, "product_id", order, VALUE_COLUMNS)
 
 
 def merge_snapshots(spark: SparkSession, folder: str, on_missing: str = "keep") -> DataFrame:
@@ -192,9 +194,9 @@ def merge_snapshots(spark: SparkSession, folder: str, on_missing: str = "keep")
     return merged.filter(checked).select(*PRODUCT_COLUMNS)
 
 
-def winning_lines(lines: DataFrame) -> DataFrame:
+def winning_lines(lines: DataFrame, order: list[str] = LINE_ORDER) -> DataFrame:
     """One winning line per product as a catalogue row, with its date as ``source_date``."""
-    return merged_lines(lines).select(*PRODUCT_COLUMNS, F.col("snapshot_date").alias("source_date"))
+    return merged_lines(lines, order).select(*PRODUCT_COLUMNS, F.col("snapshot_date").alias("source_date"))
 
 
 def apply_winners(catalog: DataFrame, winners: DataFrame) -> DataFrame:
@@ -231,9 +233,9 @@ def daily_catalog_refresh(spark: SparkSession, folder: str, as_of: dt.date = dt.
     return catalog_as_of(spark, folder, as_of)
 
 
-def lines_per_date(lines: DataFrame) -> DataFrame:
+def lines_per_date(lines: DataFrame, order: list[str] = LINE_ORDER) -> DataFrame:
     """A product's line for each date it appears: greatest file name, then line number."""
-    return latest_per_key(lines, ["product_id", "snapshot_date"], ["file_name", "line_no"], VALUE_COLUMNS)
+    return latest_per_key(lines, ["product_id", "snapshot_date"], order[1:], VALUE_COLUMNS)
 
 
 def snapshot_diff(spark: SparkSession, folder: str, old: dt.date = dt.date(2026, 1, 1),
@@ -351,3 +353,78 @@ def type_mix_per_snapshot(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("snapshot_date", KEY)
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("price").cast("bigint")).alias("total_price")))
 
+
+def price_changes_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a product's list price differs from that on its date before: product_id, change_date, old_price, new_price."""
+    dates = Window.partitionBy("product_id").orderBy("snapshot_date")
+    priced = lines_per_date(valid_lines(spark, folder, DELIVERY_ORDER), DELIVERY_ORDER).withColumn("old_price", F.lag("price").over(dates))
+    return priced.filter(F.col("old_price") != F.col("price")).select("product_id", F.col("snapshot_date").alias("change_date"), "old_price", F.col("price").alias("new_price"))
+
+
+def delivery_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each different line of a re-delivered file: how often this delivery and the one before hold it.
+
+    Returns file_name, loaded_at, previous_loaded_at, value, lines_now and lines_before. Each delivery's counted
+    lines speak for itself and, as the earlier side, for the next one, so no delivery is joined to another.
+    """
+    lines = landing_lines(spark, folder)
+    files = Window.partitionBy("file_name").orderBy("loaded_at")
+    deliveries = lines.select("file_name", "loaded_at").distinct().select(
+        "file_name", "loaded_at", F.lag("loaded_at").over(files).alias("previous"), F.lead("loaded_at").over(files).alias("next"))
+    repeated = deliveries.filter(F.col("previous").isNotNull() | F.col("next").isNotNull())
+    counted = lines.join(joins.maybe_broadcast(repeated), ["file_name", "loaded_at"]).groupBy("file_name", "loaded_at", "previous", "next", "value").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("loaded_at").alias("delivery"), F.col("previous").alias("before"), F.col("n").alias("now"), none.alias("then")),
+        F.struct(F.col("next").alias("delivery"), F.col("loaded_at").alias("before"), none.alias("now"), F.col("n").alias("then")))
+    both = counted.select("file_name", "value", F.inline(sides)).filter(F.col("delivery").isNotNull() & F.col("before").isNotNull())
+    return both.groupBy("file_name", F.col("delivery").alias("loaded_at"), F.col("before").alias("previous_loaded_at"), "value").agg(
+        F.sum("now").alias("lines_now"), F.sum("then").alias("lines_before"))
+
+
+def changed_lines(differences: DataFrame) -> DataFrame:
+    """The lines that one of two deliveries lacks: surplus is how many more the later one has, below zero if fewer."""
+    surplus = F.col("lines_now") - F.col("lines_before")
+    return differences.filter(surplus != 0).select("file_name", "loaded_at", "value", surplus.alias("surplus"))
+
+
+def redelivery_report(differences: DataFrame) -> DataFrame:
+    """Per re-delivered file and delivery: lines kept, added and removed since the delivery before."""
+    now, then = F.col("lines_now"), F.col("lines_before")
+    return differences.groupBy("file_name", "loaded_at", "previous_loaded_at").agg(
+        F.sum(F.least(now, then)).alias("lines_kept"), F.sum(F.greatest(now - then, F.lit(0))).alias("lines_added"), F.sum(F.greatest(then - now, F.lit(0))).alias("lines_removed"))
+
+
+def redelivery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery of a file but its first, compared with the one before it as bags of lines."""
+    return redelivery_report(delivery_differences(spark, folder))
+
+
+def restated_catalog_value(spark: SparkSession, folder: str, published_after_days: int = 2) -> DataFrame:
+    """Per snapshot date and type: products and total price as first published, and with all files that came later.
+
+    A line enters a state on a date: its snapshot date, or for the published state the first date whose publication,
+    ``published_after_days`` later, it was in time for. On each such date a product's winning line adds to its type
+    and the one it replaces is taken off. Running sums of these changes give the states, so no state is ever
+    written out, and after the first grouping a product has one row for each date it changes.
+    """
+    lines = valid_lines(spark, folder, [*DELIVERY_ORDER, "loaded_at"])
+    in_time = F.greatest("snapshot_date", F.date_add(utc_date(F.col("loaded_at")), 1 - published_after_days))
+    entries = F.array(F.struct(F.lit("published").alias("state"), in_time.alias("day")), F.struct(F.lit("restated").alias("state"), F.col("snapshot_date").alias("day")))
+    line = F.struct(*DELIVERY_ORDER, KEY, "price")
+    best = lines.select("product_id", line.alias("line"), F.inline(entries)).groupBy("state", "product_id", "day").agg(F.max("line").alias("line"))
+    dates = Window.partitionBy("state", "product_id").orderBy("day")
+    winners = best.withColumn("line", F.max("line").over(dates)).withColumn("replaced", F.lag("line").over(dates))
+    changes = F.array(F.struct(F.col(f"line.{KEY}").alias(KEY), F.lit(1).alias("n"), F.col("line.price").cast("bigint").alias("price")),
+                      F.struct(F.col(f"replaced.{KEY}").alias(KEY), F.lit(-1).alias("n"), (-F.col("replaced.price").cast("bigint")).alias("price")))
+    moves = winners.select("state", "day", F.inline(changes)).filter(F.col(KEY).isNotNull())
+    sums = [F.coalesce(F.sum(F.when(F.col("state") == state, F.col(value))), F.lit(0)).alias(f"{state}_{name}")
+            for state in ("published", "restated") for name, value in (("products", "n"), ("total", "price"))]
+    per_day = moves.groupBy("day", KEY).agg(*sums).withColumn("is_state", F.lit(False))
+    names = [c for c in per_day.columns if c not in ("day", KEY, "is_state")]
+    # Every state date gets a row for each type, which adds nothing and reads the running sums.
+    state_dates = landing_lines(spark, folder).agg(F.collect_set("snapshot_date")).scalar()
+    readers = per_day.select(KEY).distinct().select(F.explode(state_dates).alias("day"), KEY, *[F.lit(0).cast("bigint").alias(c) for c in names], F.lit(True).alias("is_state"))
+    so_far = Window.partitionBy(KEY).orderBy("day", "is_state").rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_day.unionByName(readers).select(F.col("day").alias("state_date"), KEY, *[F.sum(c).over(so_far).alias(c) for c in names], "is_state")
+    return totals.filter(F.col("is_state") & ((F.col("published_products") > 0) | (F.col("restated_products") > 0))).drop("is_state")

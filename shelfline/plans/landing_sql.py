@@ -249,3 +249,61 @@ SELECT line_id, file_name, CAST(f1 AS BIGINT) AS product_id,
 FROM ends
 WHERE {_is_int('f1', 'BIGINT')} AND {_is_int('type_text', 'INTEGER')} AND {_is_int('price_text', 'INTEGER')}
 """
+
+# One line per product and date, deliveries of one file told apart by line id.
+LISTED = PRODUCT_LINES + """
+, listed AS (
+  SELECT product_id, snapshot_date, price FROM product_lines
+  QUALIFY row_number() OVER (PARTITION BY product_id, snapshot_date ORDER BY file_name DESC, line_no DESC, line_id DESC) = 1
+)"""
+
+REDELIVERY_CHECK_SQL = """
+WITH deliveries AS (
+  SELECT file_name, loaded_at, lag(loaded_at) OVER (PARTITION BY file_name ORDER BY loaded_at) AS previous_loaded_at
+  FROM (SELECT DISTINCT file_name, loaded_at FROM landing_lines)
+), counted AS (
+  SELECT file_name, loaded_at, value, count(*) AS n FROM landing_lines GROUP BY ALL
+), sides AS (
+  SELECT d.file_name, d.loaded_at, d.previous_loaded_at, c.value, c.n AS now, 0 AS before
+  FROM deliveries d JOIN counted c USING (file_name, loaded_at) WHERE previous_loaded_at IS NOT NULL
+  UNION ALL
+  SELECT d.file_name, d.loaded_at, d.previous_loaded_at, c.value, 0, c.n
+  FROM deliveries d JOIN counted c ON c.file_name = d.file_name AND c.loaded_at = d.previous_loaded_at
+), compared AS (
+  SELECT file_name, loaded_at, previous_loaded_at, value, sum(now) AS now, sum(before) AS before FROM sides GROUP BY ALL
+)
+SELECT file_name, loaded_at, previous_loaded_at, CAST(sum(least(now, before)) AS BIGINT) AS lines_kept,
+       CAST(sum(greatest(now - before, 0)) AS BIGINT) AS lines_added, CAST(sum(greatest(before - now, 0)) AS BIGINT) AS lines_removed
+FROM compared GROUP BY ALL
+"""
+
+# Written out state by state, so only for small tables.
+RESTATED_CATALOG_VALUE_SQL = PRODUCT_LINES + """
+, dates AS (SELECT DISTINCT snapshot_date AS state_date FROM landing_lines
+), states AS (
+  SELECT 'restated' AS state, state_date, l.* FROM dates JOIN product_lines l ON l.snapshot_date <= state_date
+  UNION ALL
+  SELECT 'published', state_date, l.* FROM dates JOIN product_lines l ON l.snapshot_date <= state_date
+  WHERE epoch_us(loaded_at) < epoch_us(CAST(state_date + 2 AS TIMESTAMP))
+), won AS (
+  SELECT * FROM states
+  QUALIFY row_number() OVER (PARTITION BY state, state_date, product_id ORDER BY snapshot_date DESC, file_name DESC, line_no DESC, line_id DESC) = 1
+)
+SELECT state_date, product_type_id,
+       count(*) FILTER (state = 'published') AS published_products, CAST(coalesce(sum(price) FILTER (state = 'published'), 0) AS BIGINT) AS published_total,
+       count(*) FILTER (state = 'restated') AS restated_products, CAST(coalesce(sum(price) FILTER (state = 'restated'), 0) AS BIGINT) AS restated_total
+FROM won GROUP BY ALL
+"""
+
+# Written out state by state, so only for small tables.
+CATALOG_STATE_HISTORY_SQL = PRODUCT_LINES + """
+, dates AS (SELECT DISTINCT snapshot_date AS state_date FROM landing_lines
+), won AS (
+  SELECT state_date, l.* FROM dates JOIN product_lines l ON l.snapshot_date <= state_date
+  QUALIFY row_number() OVER (PARTITION BY state_date, product_id ORDER BY snapshot_date DESC, file_name DESC, line_no DESC, line_id DESC) = 1
+)
+SELECT state_date, product_id, product_name, product_type_id, price, snapshot_date AS source_date FROM won
+UNION ALL
+SELECT DISTINCT state_date, product_id, product_name, product_type_id, price, CAST(NULL AS DATE) FROM dates, catalog_products p
+WHERE NOT EXISTS (SELECT 1 FROM won w WHERE w.state_date = dates.state_date AND w.product_id = p.product_id)
+"""

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.json import json_integer, json_number, json_string, parse_json
 from shelfline.functions.time import hours_between, parse_iso_utc, utc_date
 from shelfline.operators import joins
-from shelfline.operators.aggregates import group_collect
+from shelfline.operators.aggregates import subtotals
+from shelfline.operators.intervals import as_of_join, interval_join
 from shelfline.operators.rows import drop_incomplete
-from shelfline.plans.landing import LINE_ORDER, lines_per_date, valid_lines
+from shelfline.plans.landing import DELIVERY_ORDER, lines_per_date, price_changes_by_date, valid_lines
 from shelfline.sources.tables import catalog_products, catalog_types, price_records
 
 LATE_AFTER_HOURS = 24.0
@@ -117,16 +118,45 @@ def join_prices_to_products(spark: SparkSession, folder: str) -> DataFrame:
 def paid_vs_list_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's price beside the list price in force on its event date (null before the first).
 
-    A product's list prices are gathered into one row, a value per snapshot date, so records meet one
-    row each however long the history is.
+    The price in force is looked up once for each product and day with records, so neither a much-sold product
+    nor a long history meets in one task.
     """
-    paid = distinct_records(spark, folder, ["product_id", "price", "event_time"]).dropna(subset=["product_id", "price", "event_time"])
-    lines = lines_per_date(valid_lines(spark, folder, LINE_ORDER))
-    history = group_collect(lines, "product_id", F.struct("snapshot_date", "price"), "history", sort=False)
-    dated = paid.select("record_id", "product_id", utc_date(F.col("event_time")).alias("event_date"), F.col("price").alias("paid_price"))
-    in_force = F.array_max(F.filter("history", lambda h: h["snapshot_date"] <= F.col("event_date")))
-    return (dated.join(history, "product_id", "left").withColumn("listed", in_force)
-            .select("record_id", "product_id", "event_date", "paid_price", F.col("listed.price").alias("list_price"), F.col("listed.snapshot_date").alias("list_date")))
+    paid = distinct_records(spark, folder, ["product_id", "price", "event_time"]).dropna(subset=["product_id", "price", "event_time"]).select(
+        "record_id", "product_id", utc_date(F.col("event_time")).alias("event_date"), F.col("price").alias("paid_price"))
+    listed = lines_per_date(valid_lines(spark, folder, DELIVERY_ORDER), DELIVERY_ORDER).select("product_id", F.col("price").alias("list_price"), F.col("snapshot_date").alias("list_date"))
+    in_force = as_of_join(paid.select("product_id", "event_date").distinct(), listed, "product_id", "event_date", "list_date")
+    return paid.join(in_force, ["product_id", "event_date"]).select("record_id", "product_id", "event_date", "paid_price", "list_price", "list_date")
+
+
+def paid_price_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced records by day, product type and sales channel, with every subtotal and the grand total.
+
+    Records are summed per user first; distinct users are then counted over those fewer rows.
+    """
+    priced = distinct_records(spark, folder, ["user_id", "price", "product_id", "event_time", "channel"]).filter(F.col("price").isNotNull())
+    per_user = priced.groupBy("product_id", utc_date(F.col("event_time")).alias("day"), "channel", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"))
+    types = catalog_products(spark, folder).groupBy(F.col("product_id").alias("sold")).agg(F.min("product_type_id").alias("product_type_id"))
+    typed = per_user.filter(F.col("product_id").isNotNull()).join(types, F.col("product_id") == F.col("sold"), "left").drop("sold")
+    every = typed.unionByName(per_user.filter(F.col("product_id").isNull()), allowMissingColumns=True)
+    dimensions = ["day", "product_type_id", "channel"]
+    return subtotals(every, dimensions, F.sum("n").alias("records"), F.count_distinct("user_id").alias("users"), F.sum("total").alias("total_price")).select(
+        "grouped_by", *dimensions, "records", "users", "total_price")
+
+
+def price_change_response(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """For each list price change, the product's records in the ``days`` before it and from it on.
+
+    Records are counted per product and day first, so a change meets at most one row for each day in its reach.
+    """
+    timed = distinct_records(spark, folder, ["product_id", "event_time"]).dropna(subset=["product_id", "event_time"])
+    daily = timed.groupBy("product_id", utc_date(F.col("event_time")).alias("day")).agg(F.count(F.lit(1)).alias("records"))
+    changes = price_changes_by_date(spark, folder)
+    reach = changes.select("product_id", "change_date", F.date_sub("change_date", days).alias("from"), F.date_add("change_date", days - 1).alias("to"))
+    near = interval_join(daily, reach, "product_id", "day", "from", "to", width=2 * days)
+    earlier = F.col("day") < F.col("change_date")
+    counts = near.groupBy("product_id", "change_date").agg(
+        F.sum(F.when(earlier, F.col("records"))).alias("records_before"), F.sum(F.when(~earlier, F.col("records"))).alias("records_after"))
+    return changes.join(counts, ["product_id", "change_date"], "left").fillna(0, ["records_before", "records_after"])
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the price-record queries in ``shelfline.plans.price_records``."""
 
-from shelfline.plans.landing_sql import PRODUCT_LINES
+from shelfline.plans.landing_sql import LISTED, PRODUCT_LINES
 
 PARSED_RECORDS = """
 WITH parsed AS (
@@ -77,3 +77,27 @@ HOURLY_CHANNEL_PRICES_SQL = PARSED_RECORDS + """
 SELECT date_trunc('hour', event_time) AS hour, channel, count(*) AS records, coalesce(sum(price), 0.0) AS total_price
 FROM records WHERE event_time IS NOT NULL GROUP BY ALL
 """
+
+_SUBSETS = ["", "day", "product_type_id", "channel", "day,product_type_id", "day,channel", "product_type_id,channel", "day,product_type_id,channel"]
+
+PAID_PRICE_SUBTOTALS_SQL = PARSED_RECORDS + """
+, typed AS (SELECT product_id, min(product_type_id) AS product_type_id FROM catalog_products GROUP BY product_id
+), paid AS (
+  SELECT CAST(event_time AS DATE) AS day, t.product_type_id, channel, user_id, price FROM records r LEFT JOIN typed t USING (product_id) WHERE price IS NOT NULL
+)
+""" + "UNION ALL".join(f"""
+SELECT '{by}' AS grouped_by, {', '.join(c if c in by.split(',') else f'NULL AS {c}' for c in ('day', 'product_type_id', 'channel'))},
+       count(*) AS records, count(DISTINCT user_id) AS users, sum(price) AS total_price
+FROM paid {'GROUP BY ' + by if by else 'HAVING count(*) > 0'}
+""" for by in _SUBSETS)
+
+PRICE_CHANGE_RESPONSE_SQL = LISTED + """
+, changes AS (
+  SELECT product_id, snapshot_date AS change_date, lag(price) OVER (PARTITION BY product_id ORDER BY snapshot_date) AS old_price, price AS new_price FROM listed
+  QUALIFY old_price <> new_price
+), """ + PARSED_RECORDS.strip().removeprefix("WITH") + """
+, dated AS (SELECT product_id, CAST(event_time AS DATE) AS day FROM records WHERE product_id IS NOT NULL AND event_time IS NOT NULL)
+SELECT c.product_id, change_date, old_price, new_price,
+       count(*) FILTER (day BETWEEN change_date - 28 AND change_date - 1) AS records_before, count(*) FILTER (day BETWEEN change_date AND change_date + 27) AS records_after
+FROM changes c LEFT JOIN dated d ON d.product_id = c.product_id GROUP BY ALL
+"""

@@ -34,7 +34,7 @@ def test_batch_run_writes_every_output_and_resumes(spark, sf0001, scratch):
     again = {r["job"]: r["finished_at"] for r in jobs.catalog_batch_run(spark, sf0001, out).collect()}
     assert again == finished
     later = jobs.catalog_batch_run(spark, sf0001, out, as_of=dt.date(2026, 2, 16))
-    assert os.path.isdir(f"{out}/catalog_state/as_of=2026-02-16")
+    assert set(jobs.StateHistory(spark, f"{out}/catalog_state").runs("states")) == {dt.date(2026, 2, 15), dt.date(2026, 2, 16)}
     assert later.count() == len(finished) and later.agg({"finished_at": "min"}).first()[0] > max(finished.values())
     current = jobs.current_catalog_path(spark, out)
     assert current is not None and spark.read.parquet(current).count() > 0
@@ -83,6 +83,24 @@ def test_daily_refresh_job_equals_query_and_reruns(spark, sf0001, scratch):
     assert_same_bag(spark_rows(spark.read.parquet(path)), want, "daily")
     jobs.run_daily_catalog_refresh(spark, sf0001, f"{scratch}/daily", day)
     assert_same_bag(spark_rows(spark.read.parquet(path)), want, "daily rerun")
+    for other in (dt.date(2026, 2, 17), dt.date(2026, 2, 14)):  # the next run, and one for an earlier date
+        path = jobs.run_daily_catalog_refresh(spark, sf0001, f"{scratch}/daily", other)
+        assert_same_bag(spark_rows(spark.read.parquet(path)), spark_rows(jobs.landing.daily_catalog_refresh(spark, sf0001, other)), str(other))
+
+
+def test_redelivery_job_writes_the_differing_lines(spark, scratch):
+    from tests.tables import SCHEMAS
+
+    at = [dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 3), dt.datetime(2026, 1, 5)]
+    deliveries = [["a", "a", "a", "b", ""], ["b", "a", "a", "a", "a", "a", "c"], ["c", "b", "a"]]
+    rows = [(i, dt.date(2026, 1, 1), "products-20260101-00000.csv", i, line, t) for t, lines in zip(at, deliveries, strict=True) for i, line in enumerate(lines)]
+    rows += [(99, dt.date(2026, 1, 1), "products-20260101-00001.csv", 1, "once", at[0])]
+    spark.createDataFrame(rows, SCHEMAS["landing_lines"]).write.parquet(f"{scratch}/in/landing_lines.parquet")
+    jobs.run_redelivery_check(spark, f"{scratch}/in", f"{scratch}/out")
+    changes = {(r.loaded_at, r.value, r.surplus) for r in spark.read.parquet(f"{scratch}/out/redelivery_changes").collect()}
+    assert changes == {(at[1], "a", 2), (at[1], "c", 1), (at[1], "", -1), (at[2], "a", -4)}
+    report = {(r.loaded_at, r.previous_loaded_at, r.lines_kept, r.lines_added, r.lines_removed) for r in spark.read.parquet(f"{scratch}/out/redelivery_check").collect()}
+    assert report == {(at[1], at[0], 4, 3, 1), (at[2], at[1], 3, 0, 4)}
 
 
 def test_command_line_batch_sharded(spark, sf0001, scratch):
