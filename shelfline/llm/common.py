@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import maybe_broadcast
 from shelfline.session import state_dir
 
 #: ASCII white space, which alone separates words; ``bytes.split()`` cuts at the same characters.
@@ -36,6 +38,23 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with columns that tell each row from all others, and their names.
+
+    They are a 64-bit hash of the file's path and the place in the file, which stay the same however often and wherever
+    the rows are read. Rows that don't come straight from Parquet files are written first.
+    """
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")), ["_file", "_place"]
+    except AnalysisException:
+        return with_row_key(saved(docs, "rows"))
+
+
+def without_rows(docs: DataFrame, gone: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` isn't in ``gone``. Texts are only shuffled where ``gone`` is too large to send to every task."""
+    return docs.join(maybe_broadcast(saved(gone.select(*key), "rows-to-drop"), 1_000_000), key, "left_anti").drop(*key)
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
@@ -84,6 +103,11 @@ class Encoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Give back the memory of this Python worker's encoders, for tasks that don't encode."""
+        cls._open.clear()
+
     def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
         from array import array
 

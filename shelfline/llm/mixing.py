@@ -16,7 +16,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import WHITE_SPACE, documents, let, saved
+from shelfline.llm.common import WHITE_SPACE, documents, let, saved, with_row_key, without_rows
 
 DOMAINS = ("good", "poor", "toxic")
 
@@ -156,18 +156,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> D
     return docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("labelled")).select("text", "domain")
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS, most: float | None = None, whole: str | None = None) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS, most: float | None = None, whole: str | None = None, key: list[str] | None = None) -> DataFrame:
     """How often to take each row of ``docs`` so that its tokens (words) meet ``weights``.
 
     Returns doc_id, tokens, a chance for each domain, rate, and copies: the rate rounded up or down by a hash
     of doc_id so that the expected count equals it. The total stays that of ``docs``, unless the
     domain ``whole`` has more than its weight: its target is never below what is there. Null and blank texts have no
     tokens and get the rate of their chances; without labels every domain is as likely for each row.
+    Columns named in ``key`` are kept.
     """
     model = train(labelled_sample(docs, labels), tuple(weights))
     text = F.col("text").cast("string")
     members = docs.select(
-        F.col("doc_id").cast("long"), F.size(words_of(F.coalesce(text, F.lit("")))).cast("long").alias("tokens"), posteriors(text, model).alias("chances"),
+        *(key or []), F.col("doc_id").cast("long"), F.size(words_of(F.coalesce(text, F.lit("")))).cast("long").alias("tokens"), posteriors(text, model).alias("chances"),
     )
     members = saved(members, "mixing-members")
     total = members.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
@@ -178,17 +179,19 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
     rate = fit_rates(members, list(targets.values()), most)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     chances = [F.col("chances")[i].alias(name) for i, name in enumerate(weights)]
-    rated = members.select("doc_id", "tokens", "chances", rate.alias("rate"))
-    return rated.select("doc_id", "tokens", *chances, "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
+    rated = members.select(*(key or []), "doc_id", "tokens", "chances", rate.alias("rate"))
+    return rated.select(*(key or []), "doc_id", "tokens", *chances, "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """The rows of ``docs`` to keep for ``weights``: each at most once, with all columns.
 
-    Good text is never thinned out to meet its weight. Rows with a null doc_id stay. Rows that share a doc_id stay or go together.
+    Good text is never thinned out to meet its weight. Each row is judged by itself, also where its doc_id is null or
+    repeated.
     """
-    gone = mixing_rates(docs, labels, weights, most=1.0, whole="good").where("copies = 0").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    rows, key = with_row_key(docs)
+    gone = mixing_rates(rows, labels, weights, most=1.0, whole="good", key=key).where("copies = 0")
+    return without_rows(rows, gone, key)
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

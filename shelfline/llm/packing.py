@@ -38,25 +38,39 @@ def pack_lengths(lengths: list[int], window: int) -> list[list[Piece]]:
     ``window`` is the longest window, a power of two; each window's total is a power of two up to it.
     """
     full: list[list[Piece]] = []
-    pool: list[Piece] = []  # in order of length
+    pool: dict[int, list[tuple[int, int]]] = {}  # by length: documents and where their pieces start
+    lengths_held: list[int] = []  # in order; at most ``window`` different ones
+
+    def put(length: int, doc: int, start: int) -> None:
+        if length not in pool:
+            pool[length] = []
+            insort(lengths_held, length)
+        pool[length].append((doc, start))
+
+    def take(at: int) -> Piece:
+        length = lengths_held[at]
+        piece = (length, *pool[length].pop())
+        if not pool[length]:
+            del pool[length], lengths_held[at]
+        return piece
+
     for doc, length in enumerate(lengths):
         whole = length - length % window
         full += [[(window, doc, start)] for start in range(0, whole, window)]
         if length > whole:
-            pool.append((length - whole, doc, whole))
-    pool.sort()
+            put(length - whole, doc, whole)
     while pool:
-        first = pool.pop()
+        first = take(-1)
         tier = 1 << (first[0] - 1).bit_length()
         row, gap = [first], tier - first[0]
         while gap and pool:
-            at = bisect_right(pool, (gap, 1 << 62, 0))
+            at = bisect_right(lengths_held, gap)
             if at:
-                piece = pool.pop(at - 1)
+                piece = take(at - 1)
             else:
-                length, doc, start = pool.pop(0)
+                length, doc, start = take(0)
                 piece = (gap, doc, start)
-                insort(pool, (length - gap, doc, start + gap))
+                put(length - gap, doc, start + gap)
             row.append(piece)
             gap -= piece[0]
         full += _powers_of_two(row, tier - gap) if gap else [row]
@@ -139,12 +153,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int =
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES_DDL)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of up to 4096 tokens, with a checksum of its ids."""
+def packed_pieces(docs: DataFrame, *also: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of up to 4096 tokens, with a checksum of its ids.
+
+    ``also`` names further columns of ``pack_documents`` to return, such as the ids.
+    """
     pieces = pack_documents(docs, tokenizer_file(), end_id=2)
     return pieces.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens", "sequence_id", "offset", "window", "step_group",
+        "doc_tokens", "sequence_id", "offset", "window", "step_group", *also,
     )
 
 

@@ -22,12 +22,16 @@ STOP_WORDS = (
 ).split()
 
 
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+
+
 class Rule(NamedTuple):
-    """A text fails where ``figure`` is below ``least`` or above ``most``."""
+    """A text fails where ``figure`` is below ``least`` or above ``most``; with ``languages``, only texts in those."""
 
     figure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
 
 #: Applied to every text. All figures but n_words are shares or means, so length alone decides little.
@@ -37,7 +41,7 @@ THRESHOLDS = (
     Rule("mean_word_length", least=2, most=15),
     Rule("symbol_share", most=0.02),
     Rule("capital_share", most=0.30),
-    Rule("stop_word_share", least=0.02),
+    Rule("stop_word_share", least=0.02, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_line_share", most=0.50),
 )
 
@@ -103,34 +107,41 @@ def figures(text: Column) -> Column:
     return let(let(words, counted), with_shares)
 
 
-def compiled(rules: tuple[Rule, ...], found: Column) -> Column:
+def compiled(rules: tuple[Rule, ...], found: Column, language: Column) -> Column:
     """The names of the rules that a text's figures fail, as one array expression."""
     failed = []
     for rule in rules:
         bad = F.lit(False)
         bad = bad if rule.least is None else bad | (found[rule.figure] < rule.least)
         bad = bad if rule.most is None else bad | (found[rule.figure] > rule.most)
+        if rule.languages:
+            bad = bad & F.coalesce(F.lower(language).isin(*rule.languages), F.lit(False))
         failed.append(F.when(bad, F.lit(rule.figure)))
     return F.array_compact(F.array(*failed))
 
 
+def _language(docs: DataFrame) -> Column:
+    return F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+
+
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = THRESHOLDS) -> DataFrame:
     """doc_id, the figures of each text, failed (names of the rules it fails) and kept.
 
     A null text counts as empty and fails for its length. Every row is judged by itself, so repeated
-    rows get equal verdicts. Columns beside doc_id and text are ignored.
+    rows get equal verdicts. Rules for some languages hold where a column ``lang`` names one of them. Columns beside these
+    are ignored.
     """
 
     def verdict(found: Column) -> Column:
         names = [*COUNTS, *(name for name, _, _ in SHARES)]
-        return let(compiled(rules, found), lambda failed: F.struct(*[found[x].alias(x) for x in names], failed.alias("failed"), (F.size(failed) == 0).alias("kept")))
+        return let(compiled(rules, found, _language(docs)), lambda failed: F.struct(*[found[x].alias(x) for x in names], failed.alias("failed"), (F.size(failed) == 0).alias("kept")))
 
     return docs.select("doc_id", F.inline(F.array(let(figures(F.col("text")), verdict))))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = THRESHOLDS) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text fails none of the rules."""
-    return docs.where(let(figures(F.col("text")), lambda found: F.size(compiled(rules, found)) == 0))
+    return docs.where(let(figures(F.col("text")), lambda found: F.size(compiled(rules, found, _language(docs))) == 0))
 
 
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

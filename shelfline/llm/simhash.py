@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shelfline.llm.common import as_bytes, documents, saved
+from shelfline.llm.common import as_bytes, documents, saved, with_row_key, without_rows
 from shelfline.llm.components import connected_components
 
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -47,15 +48,17 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (long, the unsigned value's bits) of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 3, place: Column | None = None) -> DataFrame:
+    """doc_id, or ``place`` instead, and fingerprint (long, the unsigned value's bits) of every row; a null text counts as empty."""
+    name = F.col("doc_id").cast("long").alias("doc_id") if place is None else place.alias("place")
 
     def prints(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             codes = np.array([fingerprint(x, shingle) for x in as_bytes(batch.column(1))], "u8").view("i8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes)], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes)], names=[batch.schema.names[0], "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(prints, "doc_id long, fingerprint long")
+    named = docs.select(name, F.col("text").cast("string"))
+    return named.mapInArrow(prints, StructType([named.schema[0], StructField("fingerprint", LongType())]))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -148,19 +151,43 @@ def near_links(classes: DataFrame, distance: int = 3) -> DataFrame:
     return keyed.repartition(parts, "which", "value").select("which", "node", "fingerprint").mapInArrow(search, "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """Each different ``fingerprint`` and its group: the least fingerprint that links of ``distance`` bits or fewer lead to."""
+    classes = saved(prints.select("fingerprint").distinct(), "fingerprint-classes")
+    found = connected_components(near_links(classes.withColumn("node", F.col("fingerprint")), distance))
+    return classes.join(found, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others, at ``distance`` bits or fewer.
 
     Returns doc_id, fingerprint (16 lowercase hex digits) and component_id, the smallest doc_id that can
     be reached, for every row. Null and blank texts have fingerprint zero and link like any other. Rows
-    with a null doc_id keep their fingerprint and join their group, but name none unless the group has
-    no other id. Columns beside doc_id and text are ignored.
+    with a null doc_id link others too; component_id is null only where no row of the group has an id.
+    Columns beside doc_id and text are ignored.
     """
     prints = saved(fingerprints(docs, shingle), "fingerprints")
-    classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-classes")
-    found = connected_components(near_links(classes.where("node is not null"), distance))
-    named = classes.join(found, "node", "left").select(F.col("fingerprint").alias("code"), F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, F.col("fingerprint") == F.col("code"), "left").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    groups = saved(fingerprint_groups(prints, distance).join(least, "fingerprint"), "fingerprint-groups")
+    named = groups.join(groups.groupBy("group").agg(F.min("least").alias("component_id")), "group").select(F.col("fingerprint").alias("code"), "component_id")
+    return prints.join(named, F.col("fingerprint") == F.col("code")).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row of each group of near duplicates, with all columns: that with the smallest doc_id, null last.
+
+    Every row counts by itself, so one of several equal rows stays. Fingerprints and row keys are compared, not texts.
+    """
+    rows, key = with_row_key(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *key)
+    # The fingerprint takes the place of the text, and the row's place that of its id.
+    prints = saved(fingerprints(rows, shingle, place), "fingerprints")
+    best = prints.groupBy("fingerprint").agg(F.min("place").alias("best"), F.count("*").alias("n"))
+    groups = saved(fingerprint_groups(prints, distance).join(best, "fingerprint"), "fingerprint-groups")
+    firsts = groups.groupBy("group").agg(F.min("best").alias("first"), F.sum("n").alias("n")).where("n > 1")
+    crowded = groups.join(firsts.drop("n"), "group").select("fingerprint", "first")
+    gone = prints.join(crowded, "fingerprint").where(F.col("place") != F.col("first")).select(*[F.col(f"place.{c}").alias(c) for c in key])
+    return without_rows(rows, gone, key)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -97,6 +97,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         return batches(rows(), FRAMES)
 
     def write(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Encoder.forget()
         store, top = _folder(folder)
         index, at, first = [], 0, next((b for b in stream if b.num_rows), None)
         if first is None:
@@ -157,6 +158,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     shards = manifest.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), (F.row_number().over(Window.orderBy("shard")) - 1).alias("place"))
 
     def read(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Encoder.forget()
+
         def rows():
             for batch in stream:
                 for name, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from shelfline.llm.quality import Rule, judge, keep_good
 from tests.llm.made import odd_texts, table, words
 
@@ -39,3 +41,11 @@ def test_rules_and_columns(spark):
     kept = keep_good(docs, (Rule("n_words", least=3),))
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
     assert judge(table(spark, {})).count() == 0
+
+
+def test_stop_words_count_in_their_languages_only(spark):
+    clean = "Вечером мы долго гуляли вдоль реки, а потом пили горячий чай у окна и слушали, как тихо шумит старый сад за нашим домом."
+    docs = table(spark, {1: clean, 2: clean, 3: clean})
+    lang = F.element_at(F.create_map(F.lit(1), F.lit("ru"), F.lit(2), F.lit("en")), F.col("doc_id").cast("int"))  # null for the third
+    assert {r.doc_id for r in keep_good(docs.withColumn("lang", lang)).collect()} == {1, 3}
+    assert {r.kept for r in judge(docs.drop("lang")).collect()} == {True}

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from shelfline.llm.components import connected_components
-from shelfline.llm.simhash import fingerprint, gray_rank, near_duplicates, near_links
+from shelfline.llm.simhash import fingerprint, fingerprint_groups, gray_rank, near_duplicates, near_links
 from tests.llm.made import odd_texts, table
 
 
@@ -87,3 +87,10 @@ def test_odd_tables(spark):
     alone = spark.sql("select cast(null as long) doc_id, 'x y z' text")
     assert near_duplicates(alone).first().component_id is None
     assert fingerprint(b"  ", 3) == 0
+
+
+def test_a_row_without_id_links_others(spark):
+    """Fingerprints 0, 7 and 3f lie three bits apart, one after the other."""
+    rows = [(1, 0x0), (None, 0x7), (2, 0x3F), (3, 1 << 40 | 0xFFF)]
+    groups = {r.fingerprint: r.group for r in fingerprint_groups(spark.createDataFrame(rows, "doc_id long, fingerprint long"), 3).collect()}
+    assert groups == {0: 0, 0x7: 0, 0x3F: 0, 1 << 40 | 0xFFF: 1 << 40 | 0xFFF}
