@@ -7,14 +7,13 @@ checkpoint folder and read again, so a lost executor never repeats earlier stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.llm.common import documents, saved
 from shelfline.llm.line_dedup import drop_repeated_lines
 from shelfline.llm.mixing import mix
 from shelfline.llm.packing import packed_pieces
 from shelfline.llm.quality import keep_good
-from shelfline.llm.simhash import near_duplicates
+from shelfline.llm.simhash import first_of_near_duplicates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,16 +27,8 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest doc_id, null last.
-
-    Every row counts by itself, so one of several equal rows stays.
-    """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = members.groupBy("component_id").agg(F.min(place).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest doc_id, null last."""
+    return first_of_near_duplicates(docs, shingle=3, distance=3)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +37,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return packed_pieces(docs)
+    """Pack the documents' tokens into training sequences; ``ids`` holds a piece's tokens as little-endian unsigned 32-bit integers."""
+    return packed_pieces(docs, "ids")
 
 
 STAGES = [

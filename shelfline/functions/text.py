@@ -10,8 +10,8 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 # An optionally signed run of ASCII decimal digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-# An optionally signed decimal number: digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# An optionally signed decimal number: digits with at most one point between, before or after them.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def is_integer(c: Column | str, type_name: str = "bigint") -> Column:
 
 
 def parse_decimal_number(c: Column | str) -> Column:
-    """Parse an optionally signed decimal number (digits, optional fraction) as double; else null."""
+    """Parse an optionally signed decimal number (digits, at most one point) as double; else null."""
     c = col_(c)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+HELD_ROWS = 100_000
+
 
 def udf_map(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
     """A vectorized one-in, one-out column function (pandas Series to Series)."""
@@ -48,15 +50,16 @@ def udaf_combine(df: DataFrame, column: str, partial: Callable[[pd.Series], obje
                  name: str = "value") -> DataFrame:
     """A user reduction over the whole table, in two levels.
 
-    ``partial`` reduces each partition's values (one row per partition); ``combine`` reduces the
-    partials. The function must be associative and commutative (e.g. a sum, not a mean: carry a
-    sum and a count instead). Only the partials, one per partition, meet in one task.
+    ``partial`` reduces each batch of values; ``combine`` reduces partials to one of their kind, first after
+    every batch, then over all partitions. The function must be associative and commutative (e.g. a sum, not a mean:
+    carry a sum and a count instead). A task holds one batch, and only one partial per partition meets in one task.
     """
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b[column] for b in batches]
-        values = pd.concat(parts) if parts else pd.Series([], dtype="float64")
-        yield pd.DataFrame({"partial": [partial(values)]})
+        held = partial(pd.Series([], dtype="float64"))
+        for batch in batches:
+            held = combine(pd.Series([held, partial(batch[column])]))
+        yield pd.DataFrame({"partial": [held]})
 
     def combine_partials(values: pd.Series) -> int:
         return combine(values)
@@ -71,20 +74,29 @@ def udf_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], p
     """Apply ``fn`` to each key group as one pandas DataFrame.
 
     With ``combine``, ``fn`` first runs map-side on each key's slice of every input batch, and
-    ``combine`` then merges a key's partial results (rows of ``schema``) after the shuffle. Only
-    the partials move, one per key per batch, so a key holding a third of the table is reduced
-    in every task before it meets in one. Without ``combine`` a key's whole group meets in one
+    ``combine`` merges a key's partial results (rows of ``schema``), after every batch and again after the
+    shuffle. Only the partials move, one per key and task, so a key holding a third of the table is reduced in
+    every task before it meets in one. A task with over ``HELD_ROWS`` partial rows passes them on early. Without ``combine`` a key's whole group meets in one
     task; use that only for groups of bounded size.
     """
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
     out_columns = [f.strip().split(" ")[0] for f in schema.split(",")]
 
+    def merged(reduce: Callable[[pd.DataFrame], pd.DataFrame], rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([reduce(group) for _, group in rows.groupby(keys, dropna=False, sort=False)], ignore_index=True)[out_columns]
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for batch in batches:
             if len(batch):
-                parts = [fn(group) for _, group in batch.groupby(keys, dropna=False, sort=False)]
-                yield pd.concat(parts, ignore_index=True)[out_columns]
+                new = merged(fn, batch)
+                held = new if held is None else merged(combine, pd.concat([held, new], ignore_index=True))
+                if len(held) > HELD_ROWS:
+                    yield held
+                    held = None
+        if held is not None:
+            yield held
 
     partials = df.mapInPandas(partial, schema)
     return partials.groupBy(*keys).applyInPandas(combine, schema)

@@ -90,8 +90,9 @@ def run_cogroup_join_products(spark: SparkSession, folder: str, out: str, single
 
 
 def run_grouped_type_listing(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:
-    blocks = landing.grouped_type_listing(spark, folder).select("block")
-    write_lines(blocks, _out(out, "grouped_type_listing"), JOIN_HEADER, single_file=single_file)
+    """The lines of all types, one type after the other; they are sorted as rows, so a type may have any number."""
+    keys = ["product_type_id", "product_type", "product_id", "line"]
+    write_lines(landing.listed_lines(spark, folder).select("line", *keys[:3]), _out(out, "grouped_type_listing"), JOIN_HEADER, single_file=single_file, order=keys)
 
 
 def run_total_price_per_type(spark: SparkSession, folder: str, out: str, single_file: bool = True) -> None:

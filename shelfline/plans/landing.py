@@ -22,7 +22,7 @@ from shelfline.plans.catalog import DEFAULT_RUN_DATE, KEY, SPLIT_PRICE
 from shelfline.sources.product_lines import (
     classify_lines, is_data_line, parse_lines_lenient, product_lines, quarantine_lines, repair_lines,
 )
-from shelfline.sources.tables import catalog_products, catalog_types, landing_lines
+from shelfline.sources.tables import catalog_products, catalog_types, landing_lines, written_once
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "product_type_id", "price"]
 VALUE_COLUMNS = ["product_name", "product_type_id", "price"]
@@ -65,25 +65,29 @@ def join_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cogroup_join_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Inner, left, right and full join rows of types and lines, from one join.
+    """Inner, left, right and full join rows of types and lines, from one reading of the lines.
 
-    One full join (broadcast types, unshuffled lines) is expanded into the four kinds by whether
-    each side is present. Types without lines are found by a second pass over the lines' type ids.
+    Lines joined to their types are written once; the four kinds, and the types that no line has, come from there.
     """
     types = trimmed_types(spark, folder).withColumn("__type_seen", F.lit(True))
-    lines = valid_lines(spark, folder, []).withColumn("__line_seen", F.lit(True))
-    full = joins.dimension_join(types, lines, KEY, "full")
+    lines = valid_lines(spark, folder, []).select(KEY, "product_id", "product_name", "price", F.lit(True).alias("__line_seen"))
+    joined = written_once(joins.dimension_join(types, lines, KEY, "right"), "typed-lines")
+    empty = types.join(joined.select(KEY).distinct(), KEY, "left_anti")
+    full = joined.unionByName(empty, allowMissingColumns=True)
     kinds = joins.join_kinds_from_full(full, F.col("__type_seen").isNotNull(), F.col("__line_seen").isNotNull())
     return kinds.select("join_kind", "product_id", "product_name", "price", "product_type")
 
 
-def grouped_type_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Per matched type row, its lines 'id,name,price,type' sorted by id then text, one block."""
+def listed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a known type as text 'id,name,price,type', with its type row and product id."""
     pairs = joins.dimension_join(trimmed_types(spark, folder), valid_lines(spark, folder, []), KEY, "inner")
-    line = F.concat_ws(",", F.col("product_id").cast("string"), "product_name",
-                       F.col("price").cast("string"), "product_type")
-    grouped = pairs.groupBy(KEY, "product_type").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("product_id"), line.alias("line")))).alias("__lines"))
+    line = F.concat_ws(",", F.col("product_id").cast("string"), "product_name", F.col("price").cast("string"), "product_type")
+    return pairs.select(KEY, "product_type", "product_id", line.alias("line"))
+
+
+def grouped_type_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matched type row, its lines sorted by id then text, one block."""
+    grouped = listed_lines(spark, folder).groupBy(KEY, "product_type").agg(F.sort_array(F.collect_list(F.struct("product_id", "line"))).alias("__lines"))
     return grouped.select(KEY, "product_type",
                           F.array_join(F.transform("__lines", lambda s: s["line"]), "\n").alias("block"))
 

@@ -107,7 +107,7 @@ WITH {CLASSIFIED_LINES}
 SELECT parts[1] AS product_id, parts[2] AS product_name, parts[3] AS product_type_id, parts[4] AS price,
        CASE WHEN CAST(f4 AS DOUBLE) > 550 THEN 1 ELSE 2 END AS route
 FROM classified
-WHERE status NOT IN ('blank', 'header', 'short') AND regexp_full_match(f4, '[+-]?[0-9]+([.][0-9]+)?')
+WHERE status NOT IN ('blank', 'header', 'short') AND regexp_full_match(f4, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
 """
 
 UNION_SNAPSHOTS_SQL = PRODUCT_LINES + """

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import state_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet``; filters and projections push down into the scan."""
@@ -28,3 +32,10 @@ def price_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def vote_exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "vote_exports")
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared state folder and read from there, so that several uses compute it once."""
+    path = f"{state_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -218,3 +218,11 @@ def test_merge_on_missing(spark, landing_folder):
         landing.merge_snapshots(spark, landing_folder, on_missing="error").collect()
     with pytest.raises(ValueError):
         landing.merge_snapshots(spark, landing_folder, on_missing="maybe")
+
+
+def test_decimal_prices_may_lack_digits_on_one_side_of_the_point(spark, scratch):
+    prices = ["12.50", ".5", "12.", ".", "600.", "+600.5", "-600.", "", "1.2.3", "550.", "550.01"]
+    lines = [("2026-01-01", "products-20260101-00000.csv", i, f"{i}, lamp, 1, {price}") for i, price in enumerate(prices)]
+    folder = write_tables(spark, f"{scratch}/prices", {"landing_lines": landed(lines)})
+    got = {r.price.strip(): r.route for r in landing.split_by_price(spark, folder).collect()}
+    assert got == {"12.50": 2, ".5": 2, "12.": 2, "600.": 1, "+600.5": 1, "-600.": 2, "550.": 2, "550.01": 1}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfline.plans import catalog, landing, price_records, votes
+from shelfline.sources.tables import landing_lines
 from tests.compare import assert_same_bag, spark_rows
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "AggregateInPandas")
@@ -99,3 +100,10 @@ def test_json_is_parsed_once(spark, sf0001):
     for query in (price_records.late_price_records, price_records.extract_user_prices):
         plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.lower().count("parsejson(") + plan.lower().count("parse_json(") == 1
+
+
+def test_joined_kinds_read_the_lines_once(spark, sf0001, monkeypatch):
+    read = []
+    monkeypatch.setattr(landing, "landing_lines", lambda spark, folder: read.append(folder) or landing_lines(spark, folder))
+    plan = landing.cogroup_join_products(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(read) == 1 and "landing_lines.parquet" not in plan  # the rest comes from the lines written once
