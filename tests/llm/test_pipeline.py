@@ -38,5 +38,5 @@ def test_all_stages_from_texts_to_tokens(spark, scratch):
     got = {i: np.frombuffer(b"".join(ids for _, ids in sorted(parts)), "<u4").tolist() for i, parts in pieces.items()}
     for i in range(40):
         assert got[i] == [*tokenizer.encode(texts[i], add_special_tokens=False).ids, 2]
-    assert tokenizer.decode(got[51][:-1]).split() == texts[51].replace(shared, "").split()  # the passage stays in the earlier text only
+    assert got[51][:-1] == tokenizer.encode(texts[51].replace(shared, ""), add_special_tokens=False).ids  # the passage stays in the earlier text only
     assert [name for name, _ in STAGES] == ["quality rules", "line dedup", "near duplicates", "mixing", "packing"]
