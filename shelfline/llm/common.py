@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -103,11 +104,6 @@ class Encoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    @classmethod
-    def forget(cls) -> None:
-        """Give back the memory of this Python worker's encoders, for tasks that don't encode."""
-        cls._open.clear()
-
     def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
         from array import array
 
@@ -157,6 +153,15 @@ class Encoder:
         self.held += 200 * (len(some) + len(marked)) + sum(map(len, some)) + sum(map(len, marked))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Python workers outlive their tasks, and otherwise keep what the largest one took."""
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError, TypeError):  # only glibc has it
+        pass
+
+
 def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096, weight: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Record batches of at most ``size`` rows and about ``weight`` bytes of binary values each."""
     held, total = [], 0

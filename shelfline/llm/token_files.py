@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import Encoder, as_bytes, batches, documents, saved, tokenizer_file
+from shelfline.llm.common import Encoder, as_bytes, batches, documents, give_back_memory, saved, tokenizer_file
 from shelfline.session import state_dir
 
 FRAMES = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("crc", pa.int64()), ("frame", pa.binary())])
@@ -93,11 +93,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
                 for doc_id, place, text_ids in zip(batch.column(0).to_pylist(), places.tolist(), encoder.encode_all(as_bytes(batch.column(1))), strict=True):
                     ids = text_ids + end
                     yield doc_id, place, len(ids) // 4, zlib.crc32(ids), press.compress(_narrow(ids, width))
+            give_back_memory()
 
         return batches(rows(), FRAMES)
 
     def write(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        Encoder.forget()
+        give_back_memory()
         store, top = _folder(folder)
         index, at, first = [], 0, next((b for b in stream if b.num_rows), None)
         if first is None:
@@ -158,7 +159,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     shards = manifest.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), (F.row_number().over(Window.orderBy("shard")) - 1).alias("place"))
 
     def read(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        Encoder.forget()
+        give_back_memory()
 
         def rows():
             for batch in stream:
@@ -166,6 +167,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                     for doc_id, ids in read_shard(folder, name):
                         yield doc_id, start, ids
                         start += len(ids) // 4
+            give_back_memory()
 
         return batches(rows(), READ)
 
