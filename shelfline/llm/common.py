@@ -74,7 +74,7 @@ class Encoder:
     and ``,``. Remembered words take at most about ``MEMORY`` bytes.
     """
 
-    MEMORY = 160_000_000
+    MEMORY = 100_000_000
     _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
@@ -130,7 +130,9 @@ class Encoder:
             return
         parts = set().union(*map(self._split, texts))
         if self.held > self.MEMORY:
-            self.words, self.held = {}, 0
+            # The words of these texts hold most of the common ones, which would have to be learned again.
+            self.words = {x: self.words[x] for x in parts.intersection(self.words)}
+            self.held = 250 * len(self.words)
         new = list(parts.difference(self.words))
         for at in range(0, len(new), 10_000):
             self._learn(new[at : at + 10_000])

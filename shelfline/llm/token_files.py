@@ -88,7 +88,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         press = zstandard.ZstdCompressor(level=3, dict_data=_shared(dictionary), write_checksum=False)
 
         def rows():
-            for batch in stream:
+            for batch in (whole.slice(at, 1000) for whole in stream for at in range(0, whole.num_rows, 1000)):
                 places = np.searchsorted(bounds, batch.column(0).fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), side="right")
                 for doc_id, place, text_ids in zip(batch.column(0).to_pylist(), places.tolist(), encoder.encode_all(as_bytes(batch.column(1))), strict=True):
                     ids = text_ids + end
