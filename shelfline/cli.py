@@ -18,9 +18,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans import catalog, expressions, files, jobs, landing, price_records, user_functions, votes
+from shelfline.plans import catalog, expressions, files, jobs, landing, price_records, state_history, user_activity, user_functions, votes
 
-QUERY_MODULES = [catalog, landing, price_records, votes, expressions, user_functions, files]
+QUERY_MODULES = [catalog, landing, state_history, price_records, user_activity, votes, expressions, user_functions, files]
 
 
 def available_queries() -> dict[str, object]:
