@@ -100,7 +100,7 @@ def test_in_memory_fixtures(spark):
     assert sorted(r[0] for r in rows.to_text(numbers, "value").collect()) == ["1", "2", "3", "4", "5"]
     assert aggregates.global_sum(numbers, "value").collect()[0][0] == 15
     assert {tuple(r) for r in aggregates.count_per_value(numbers, "value").collect()} == {(i, 1) for i in range(1, 6)}
-    # Made-up user price records.
+    # User price records, with a user or a price missing in some.
     prices = spark.createDataFrame([("22222", 20.1), ("22222", 20.0), (None, 3.0), ("1", None)], "UserID string, Price double")
     assert sorted(tuple(r) for r in rows.drop_incomplete(prices, "UserID", "Price").collect()) == [("22222", 20.0), ("22222", 20.1)]
 
