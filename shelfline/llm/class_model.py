@@ -1,51 +1,69 @@
 """Brown class-based bigram language model.
 
-Exchange clustering puts the most frequent words into classes so that each class tells as much as
-possible about the class that follows. Other words form classes by how frequent they are. The
-probability of a word is that of its class after the class before it, times that of the word within
-its class.
-
-Counts cover every training document. The frequent words and their classes, a table of bounded
-size, go to every task. Counts of the other words stay distributed and are joined to the documents
-that use them.
+Exchange clustering puts words into classes by the words around them. The most frequent words start:
+they exchange classes one by one until none moves. All other words then join the class that makes
+their own predecessors most likely, in rounds over the whole corpus, and the first words move again
+with them. The number of classes grows with the cube root of the vocabulary.
+
+The probability of a word is that of its class after the class before it, times that of the word
+within its class. Words outside the frequent ones have their own class where they are predicted; as
+predecessors they share one context.
+
+Counts cover every training document. The frequent words, a table of bounded size, go to every task.
+Figures of the other words stay distributed and are joined to the documents that use them.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import as_bytes, batches, documents, saved
+from shelfline.llm.common import as_bytes, batches, documents, saved, with_row_key
 
 END = b""  # ends every document; no word is empty
-BANDS = 24  # classes of the frequent words that aren't clustered, by the logarithm of their count
+LONGEST = 64  # bytes; longer words are known by a digest, which starts with a space as no word does
 
 COUNTS = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 BIGRAMS = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
-PARTS = pa.schema([("doc_id", pa.int64()), ("word", pa.binary()), ("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-PARTS_DDL = "doc_id long, word binary, n long, known long, base double, score double"
+FOLLOWS = pa.schema([("word", pa.binary()), ("before", pa.int32()), ("n", pa.int64())])
+PARTS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("word", pa.binary()), ("before", pa.int32()), ("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+PARTS_DDL = "row long, doc_id long, word binary, before int, n long, known long, base double, score double"
 
 
 @dataclass
 class ClassModel:
-    """What every task needs to score: the frequent words and the classes' transitions."""
+    """The frequent words with their figures, and all words of the training documents as a table."""
 
     symbols: dict[bytes, int]  # frequent word -> its place in the arrays below
     counts: np.ndarray
-    classes: np.ndarray  # of each frequent word; the last class holds all other words
-    transitions: np.ndarray  # log10 of a class after a class
-    emissions: np.ndarray  # log10 of each frequent word in its class
+    contexts: np.ndarray  # class of each frequent word as a predecessor; the class after the last one holds all other words
+    classes: np.ndarray  # class of each frequent word where it is predicted
+    likely: np.ndarray  # log10 of a class after a context, less log10 of the class's tokens
+    words: DataFrame  # word, n, class
     total: int
     distinct: int
-    rare_total: int
-    rare_distinct: int
+    unseen: float  # probability of a word that training didn't show
+
+
+def short(word: bytes) -> bytes:
+    return word if len(word) <= LONGEST else b" " + md5(word, usedforsecurity=False).digest()
+
+
+def places(words: list[bytes], get: Callable[[bytes, int], int]) -> np.ndarray:
+    """The place of each word among the frequent ones, or -1. Shortens the others in ``words``."""
+    found = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+    for i in np.flatnonzero(found < 0).tolist():
+        if len(words[i]) > LONGEST:
+            words[i] = short(words[i])
+            found[i] = get(words[i], -1)
+    return found
 
 
 def count_words(docs: DataFrame, most: int = 400_000) -> DataFrame:
@@ -58,9 +76,9 @@ def count_words(docs: DataFrame, most: int = 400_000) -> DataFrame:
                 seen.update(text.lower().split())
                 seen[END] += 1
                 if len(seen) > most:
-                    yield from batches(seen.items(), COUNTS, size=65_536)
+                    yield from batches(((short(w), n) for w, n in seen.items()), COUNTS, size=65_536)
                     seen = Counter()
-        yield from batches(seen.items(), COUNTS, size=65_536)
+        yield from batches(((short(w), n) for w, n in seen.items()), COUNTS, size=65_536)
 
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -146,82 +164,156 @@ def exchange(bigrams: np.ndarray, start: np.ndarray, movable: int, classes: int,
     return label
 
 
-def fit(docs: DataFrame, counts: DataFrame, frequent: int = 100_000, clustered: int = 1000, classes: int = 40) -> ClassModel:
-    """Learn the model from training ``docs`` and their word ``counts``.
+def count_contexts(docs: DataFrame, words: list[bytes], contexts: np.ndarray, others: int, rare: bool) -> DataFrame:
+    """How often each word follows each context: word, before, n. Without ``rare``, only frequent words are counted.
 
-    ``frequent`` bounds the words whose figures every task holds, ``clustered`` those that exchange
-    classes; all other words still count, in classes of their own.
+    ``contexts`` has the class of each frequent word; all other words are context ``others``.
     """
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = frequent_words(counts, frequent)
-    numbers = np.array([n for _, n in words], np.int64)
-    free = min(clustered, len(words))
-    rare = free + BANDS  # symbols: clustered words, bands of frequent ones, all others
-    band = np.clip(np.log2(np.maximum(numbers, 1)).astype(np.int64), 0, BANDS - 1)
-    symbol = np.where(np.arange(len(words)) < free, np.arange(len(words)), free + band)
-    bigrams = count_bigrams(docs, dict(zip((w for w, _ in words), symbol.tolist(), strict=True)), rare + 1)
-    k = max(1, min(classes, free))
-    start = np.concatenate([np.arange(free) % k, k + np.arange(BANDS + 1)])
-    label = exchange(bigrams, start, free, k)
-    member = np.eye(k + BANDS + 1)[label]
-    pairs = member.T @ bigrams @ member
-    classes_of = label[symbol]
-    in_class = np.bincount(classes_of, numbers, minlength=len(pairs))
-    used = in_class > 0
-    used[-1] = True  # unknown words belong here even if no known word does
-    share = (pairs.sum(0) + 1) * used
-    share /= share.sum()
-    transitions = np.log10(np.maximum((pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5), 1e-300))
-    return ClassModel(
-        {w: i for i, (w, _) in enumerate(words)}, numbers, classes_of, transitions, np.log10(numbers / in_class[classes_of]),
-        total, distinct, total - int(numbers.sum()), distinct - len(words),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast((words, contexts))
+
+    def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, kinds = shared.value
+        symbols, column = {w: i for i, w in enumerate(names)}, pa.array(names, pa.binary())
+        kinds = np.append(kinds, others)  # place -1 is any other word
+        start = kinds[symbols.get(END, -1)]
+        held: list[np.ndarray] = []
+        size = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            cells, n = np.unique(np.concatenate(held), return_counts=True)
+            for at in range(0, len(cells), 65_536):
+                some = cells[at : at + 65_536]
+                yield pa.RecordBatch.from_arrays([column.take(pa.array(some // (others + 1))), pa.array((some % (others + 1)).astype(np.int32)), pa.array(n[at : at + 65_536])], schema=FOLLOWS)
+
+        for batch in stream:
+            lone = []
+            for text in as_bytes(batch.column(0)):
+                tokens = text.lower().split()
+                tokens.append(END)
+                at = places(tokens, symbols.get)
+                before = np.concatenate(([start], kinds[at[:-1]]))
+                known = at >= 0
+                held.append(at[known] * (others + 1) + before[known])
+                size += len(at)
+                if rare:
+                    lone.extend((tokens[i], before[i], 1) for i in np.flatnonzero(~known).tolist())
+                if size > 8_000_000:
+                    yield from counted()
+                    held, size = [], 0
+            yield from batches(lone, FOLLOWS, size=65_536)
+        if held:
+            yield from counted()
+
+    return docs.select("text").mapInArrow(count, "word binary, before int, n long").groupBy("word", "before").agg(F.sum("n").alias("n"))
+
+
+def choose_classes(follows: DataFrame, likely: np.ndarray) -> DataFrame:
+    """Each word's total, its class, and how often it follows each context: word, n, class, after.
+
+    A word takes the class that makes it most likely after its own predecessors; ties go to the smaller class.
+    """
+    shared = follows.sparkSession.sparkContext.broadcast(likely)
+
+    def choose(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            after = batch.column(2)
+            pairs = after.flatten()
+            seen = np.zeros((len(after), len(shared.value)))
+            rows = np.repeat(np.arange(len(after)), after.value_lengths().to_numpy(zero_copy_only=False))
+            seen[rows, pairs.field(0).to_numpy(zero_copy_only=False)] = pairs.field(1).to_numpy(zero_copy_only=False)
+            best = (seen @ shared.value).argmax(1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(best), after], names=["word", "n", "class", "after"])
+
+    rows = follows.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("after"))
+    return rows.mapInArrow(choose, "word binary, n long, class int, after array<struct<before: int, n: long>>")
 
 
-def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
-    """Each row's token counts and log10 probabilities: n_tokens, n_known, base_score (single words, add one) and score.
+def class_likelihood(pairs: np.ndarray) -> np.ndarray:
+    """log10 of each class after each context, smoothed by the classes' own shares, less log10 of the class's tokens."""
+    tokens = pairs.sum(0)
+    share = tokens / max(tokens.sum(), 1)
+    after = (pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5)
+    return np.where(tokens > 0, np.log10(np.maximum(after, 1e-300)) - np.log10(np.maximum(tokens, 1)), -1e3)
 
-    Words outside the frequent ones share a class. Half a count of each known one is set aside for
-    words never seen in training.
+
+def fit(docs: DataFrame, counts: DataFrame, frequent: int = 100_000, rounds: int = 2) -> ClassModel:
+    """Learn the model from training ``docs`` and their word ``counts``.
+
+    ``frequent`` bounds the words whose figures every task holds. Every word is put into a class by its
+    neighbours, frequent or not.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    ranked = frequent_words(counts, frequent)
+    words, numbers = [w for w, _ in ranked], np.array([n for _, n in ranked], np.int64)
+    symbols = {w: i for i, w in enumerate(words)}
+    k = max(1, min(round(distinct ** (1 / 3)), len(words)))
+    first = min(8 * k, len(words))
+    bigrams = count_bigrams(docs, dict(zip(words[:first], range(first), strict=True)), first + 1)
+    label = exchange(bigrams, np.append(np.arange(first) % k, k), first, k)
+    member = np.eye(k + 1)[label]
+    pairs = (member.T @ bigrams @ member)[:, :k]
+    classes = np.full(len(words), k)
+    classes[:first] = label[:first]
+    for i in range(rounds):
+        contexts, last = classes, i == rounds - 1
+        chosen = saved(choose_classes(count_contexts(docs, words, contexts, k, rare=last), class_likelihood(pairs)), "word-classes")
+        pairs = np.zeros((k + 1, k))
+        for r in chosen.select("class", F.inline("after")).groupBy("before", "class").agg(F.sum("n").alias("n")).collect():
+            pairs[r["before"], r["class"]] = r["n"]
+        classes = np.full(len(words), k)
+        for r in chosen.where(F.col("n") >= int(numbers.min(initial=total + 1))).select("word", "class").collect():
+            classes[symbols[bytes(r["word"])]] = r["class"]
+    return ClassModel(symbols, numbers, contexts, classes, class_likelihood(pairs), chosen.select("word", "n", "class"), total, distinct, (once + 1) / (total + 2))
+
+
+def score(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Token counts and log10 probabilities of each row: doc_id, n_tokens, n_known, base_score (single words, add one) and score.
+
+    A word that training didn't show has the share of training tokens whose word occurred once.
+    """
+    spark, others = docs.sparkSession, len(model.likely) - 1
+    known_share = float(np.log10(1 - model.unseen))
+    place = model.classes, model.contexts
+    own = np.log10(np.maximum(model.counts, 1)) + known_share
+    shared = spark.sparkContext.broadcast((model.symbols, *place, own, np.log10(model.counts + 1), model.likely))
 
     def parts(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: ClassModel = shared.value
-        get, rare = m.symbols.get, len(m.transitions) - 1
-        base = np.log10(m.counts + 1)
-        end_class = m.classes[m.symbols[END]] if END in m.symbols else rare
+        symbols, classes, contexts, own, base, likely = shared.value
+        kinds = np.append(contexts, others)
+        start = kinds[symbols.get(END, -1)]
 
         def rows():
             for batch in stream:
-                for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
+                for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)), strict=True):
                     words = text.lower().split()
                     words.append(END)
-                    ids = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-                    known = ids[ids >= 0]
-                    kinds = np.full(len(ids) + 1, rare)
-                    kinds[0] = end_class
-                    kinds[1:][ids >= 0] = m.classes[known]
-                    likely = m.transitions[kinds[:-1], kinds[1:]].sum() + m.emissions[known].sum()
-                    # White space can't occur in a word, so this row joins no count and no two documents share it.
-                    yield doc_id, b" %d" % (doc_id or 0), len(ids), len(known), float(base[known].sum()), float(likely)
-                    for word, n in Counter(words[i] for i in np.flatnonzero(ids < 0).tolist()).items():
-                        yield doc_id, word, n, 0, 0.0, 0.0
+                    at = places(words, symbols.get)
+                    before = np.concatenate(([start], kinds[at[:-1]]))
+                    seen = at >= 0
+                    known = at[seen]
+                    # A line break can't occur in a word, so this row joins no word and no two documents share it.
+                    yield row, doc_id, b"\n%d" % row, None, len(at), len(known), float(base[known].sum()), float((likely[before[seen], classes[known]] + own[known]).sum())
+                    rare = np.flatnonzero(~seen).tolist()
+                    for (word, context), n in Counter((words[i], int(before[i])) for i in rare).items():
+                        yield row, doc_id, word, context, n, 0, 0.0, 0.0
 
         return batches(rows(), PARTS, size=65_536)
 
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(parts, PARTS_DDL)
-    joined = pieces.join(counts.select(F.col("word").alias("w"), F.col("n").alias("c")), F.col("word") == F.col("w"), "left")
-    whole = F.substring("word", 1, 1) == F.lit(b" ")
-    unseen = max(0.5, 0.5 * model.rare_distinct)
-    emission = F.log10(F.when(F.col("c").isNull(), unseen).otherwise(F.col("c") - 0.5) / max(1.0, float(model.rare_total)))
-    count = lambda x, y: F.when(whole, x).otherwise(y)
-    return joined.groupBy("doc_id").agg(
-        F.sum(count(F.col("n"), F.lit(0))).alias("n_tokens"),
-        F.sum(count(F.col("known"), F.when(F.col("c").isNull(), 0).otherwise(F.col("n")))).alias("n_known"),
-        (F.sum(count(F.col("base"), F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1.0))) - F.sum(count(F.col("n"), F.lit(0))) * F.log10(F.lit(float(model.total + model.distinct + 1)))).alias("base_score"),
-        F.sum(count(F.col("score"), F.col("n") * emission)).alias("score"),
-    )
+    keyed, key = with_row_key(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    pieces = keyed.select(F.xxhash64(*key).alias("row"), "doc_id", "text").mapInArrow(parts, PARTS_DDL)
+    cells = [(i, j, float(x)) for i, line in enumerate(model.likely) for j, x in enumerate(line)]
+    table = F.broadcast(spark.createDataFrame(cells, "before int, class int, likely double"))  # classes squared: the vocabulary to the power of two thirds
+    joined = pieces.join(model.words.withColumnRenamed("n", "c"), "word", "left").join(table, ["before", "class"], "left")
+    whole = F.substring("word", 1, 1) == F.lit(b"\n")
+    rare = F.when(F.col("c").isNull(), float(np.log10(model.unseen))).otherwise(F.col("likely") + F.log10("c") + known_share)
+    count = lambda x, y: F.sum(F.when(whole, x).otherwise(y))
+    tokens = count(F.col("n"), F.lit(0))
+    return joined.groupBy("row", "doc_id").agg(
+        tokens.alias("n_tokens"),
+        count(F.col("known"), F.when(F.col("c").isNull(), 0).otherwise(F.col("n"))).alias("n_known"),
+        (count(F.col("base"), F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1.0)) - tokens * F.log10(F.lit(float(model.total + model.distinct + 1)))).alias("base_score"),
+        count(F.col("score"), F.col("n") * rare).alias("score"),
+    ).drop("row")
 
 
 def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:
@@ -231,13 +323,12 @@ def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:
 def score_documents(docs: DataFrame) -> DataFrame:
     """Train on six sevenths of the documents, by a checksum of doc_id, and score all of them.
 
-    Null texts count as empty: one end token. Rows that share a doc_id are scored together as one
-    document; those with a null doc_id too, and they don't train. Other columns are ignored.
+    Each row gives one row, repeated rows and null ids included; rows with a null doc_id don't train.
+    Null texts count as empty: one end token. Other columns are ignored.
     """
     training = docs.where(~held_out(F.col("doc_id"))).select(F.col("text").cast("string"))
-    counts = saved(count_words(training), "word-counts")
-    model = fit(training, counts)
-    return score(docs, counts, model).select(
+    model = fit(training, saved(count_words(training), "word-counts"))
+    return score(docs, model).select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(True)).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
     )
 

@@ -1,4 +1,4 @@
-"""The class model: exact single-word scores, probabilities that sum to one, and held-out gain on made-up text."""
+"""The class model: exact scores, probabilities that sum to one, and held-out gain on made-up text."""
 
 import math
 import random
@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from shelfline.llm.class_model import count_words, exchange, fit, score, score_documents
+from shelfline.llm.class_model import count_words, exchange, fit, score, score_documents, short
 from tests.llm.made import odd_texts, table
 
 
@@ -26,21 +26,54 @@ def test_base_scores_equal_brute_force(spark):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
-def test_next_word_probabilities_sum_to_one(spark):
+def test_scores_equal_a_plain_bigram_model_over_the_same_classes(spark):
     rng = random.Random(1)
-    docs = table(spark, {i: " ".join(rng.choice("abcdefgh") * rng.choice([1, 1, 2, 3]) for _ in range(20)) for i in range(40)})
+    texts = {i: " ".join(rng.choice("abcdefgh") * rng.choice([1, 1, 2, 3, 40]) for _ in range(20)) for i in range(40)}
+    docs = table(spark, texts)
     counts = count_words(docs)
-    model = fit(docs, counts, frequent=12, clustered=6, classes=3)
-    words = [bytes(r.word).decode() for r in counts.collect() if r.word]
-    assert model.rare_distinct > 0
-    # "a x" less "a" for every known x, for one unknown word, and for the end of the text.
-    ask = {0: "a"} | {i + 1: f"a {w}" for i, w in enumerate([*words, "unknown"])}
-    got = {r.doc_id: r.score for r in score(table(spark, ask), counts, model).collect()}
-    ends = model.transitions[:, model.classes[model.symbols[b""]]] + model.emissions[model.symbols[b""]]
-    kind = lambda w: model.classes[model.symbols[w]] if w in model.symbols else len(model.transitions) - 1
-    start = got[0] - ends[kind(b"a")]
-    total = 10 ** ends[kind(b"a")] + sum(10 ** (got[i] - start - ends[kind(ask[i][2:].encode())]) for i in ask if i)
-    assert math.isclose(total, 1, rel_tol=1e-6)
+    model = fit(docs, counts, frequent=12)
+    classes = {bytes(r["word"]): (r["n"], r["class"]) for r in model.words.collect()}
+    assert {w: n for w, (n, _) in classes.items()} == {bytes(r.word): r.n for r in counts.collect()} and len(model.symbols) < len(classes)
+    others, size = len(model.likely) - 1, Counter()
+    context = lambda w: model.contexts[model.symbols[w]] if w in model.symbols else others
+    tokens = lambda text: [b"", *(short(w) for w in text.encode().split()), b""]
+    pairs, sums = Counter(), Counter()
+    for text in texts.values():
+        row = tokens(text)
+        for v, w in zip(row, row[1:]):
+            pairs[context(v), classes[w][1]] += 1
+            sums[context(v)] += 1
+            size[classes[w][1]] += 1
+
+    def probability(v, w):
+        if w not in classes:
+            return model.unseen
+        n, c = classes[w]
+        return (1 - model.unseen) * (pairs[context(v), c] + 5 * size[c] / model.total) / (sums[context(v)] + 5) * n / size[c]
+
+    for v in [b"", b"a", b"ccc", b"never"]:
+        assert math.isclose(sum(probability(v, w) for w in [*classes, b"never"]), 1)
+    asked = texts | {50: "", 51: "never a never never " + "g" * 100, 52: "hhh " * 3}
+    for r in score(table(spark, asked), model).collect():
+        row = tokens(asked[r.doc_id])
+        assert math.isclose(r.score, sum(math.log10(probability(v, w)) for v, w in zip(row, row[1:])), rel_tol=1e-9)
+
+
+def test_infrequent_words_join_the_class_of_words_in_the_same_places(spark):
+    rng = random.Random(3)
+    left, right = [f"l{i}" for i in range(60)], [f"r{i}" for i in range(60)]
+    weights = [1 / (i + 1) for i in range(60)]
+    docs = table(spark, {i: " ".join(w for _ in range(50) for w in (rng.choices(left, weights)[0], rng.choices(right, weights)[0])) for i in range(60)})
+    model = fit(docs, count_words(docs), frequent=40)
+    kinds = {}
+    for r in model.words.where("length(word) > 0").collect():
+        kinds.setdefault(r["class"], Counter())[bytes(r["word"])[:1]] += 1
+    assert sum(min(c[b"l"], c[b"r"]) for c in kinds.values()) <= 4
+
+
+def test_each_row_gives_one_row(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "c"), (None, "a"), (None, None)], "doc_id long, text string")
+    assert sorted(((r.doc_id or 0), r.n_tokens) for r in score_documents(docs).collect()) == [(0, 1), (0, 2), (1, 2), (1, 3), (1, 3)]
 
 
 def test_held_out_text_is_more_likely_than_by_single_words(spark):
