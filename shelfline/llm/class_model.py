@@ -186,7 +186,8 @@ def count_contexts(docs: DataFrame, words: list[bytes], contexts: np.ndarray, ot
                 yield pa.RecordBatch.from_arrays([column.take(pa.array(some // (others + 1))), pa.array((some % (others + 1)).astype(np.int32)), pa.array(n[at : at + 65_536])], schema=FOLLOWS)
 
         for batch in stream:
-            lone = []
+            lone: list[bytes] = []
+            lone_before = [np.zeros(0, np.int64)]
             for text in as_bytes(batch.column(0)):
                 tokens = text.lower().split()
                 tokens.append(END)
@@ -196,11 +197,13 @@ def count_contexts(docs: DataFrame, words: list[bytes], contexts: np.ndarray, ot
                 held.append(at[known] * (others + 1) + before[known])
                 size += len(at)
                 if rare:
-                    lone.extend((tokens[i], before[i], 1) for i in np.flatnonzero(~known).tolist())
+                    lone.extend(tokens[i] for i in np.flatnonzero(~known).tolist())
+                    lone_before.append(before[~known])
                 if size > 8_000_000:
                     yield from counted()
                     held, size = [], 0
-            yield from batches(lone, FOLLOWS, size=65_536)
+            if lone:
+                yield pa.RecordBatch.from_arrays([pa.array(lone, pa.binary()), pa.array(np.concatenate(lone_before).astype(np.int32)), pa.array(np.ones(len(lone), np.int64))], schema=FOLLOWS)
         if held:
             yield from counted()
 
@@ -215,13 +218,17 @@ def choose_classes(follows: DataFrame, likely: np.ndarray) -> DataFrame:
     shared = follows.sparkSession.sparkContext.broadcast(likely)
 
     def choose(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alone = shared.value.argmax(1)  # the choice of words that follow one context only
         for batch in stream:
             after = batch.column(2)
-            pairs = after.flatten()
-            seen = np.zeros((len(after), len(shared.value)))
-            rows = np.repeat(np.arange(len(after)), after.value_lengths().to_numpy(zero_copy_only=False))
-            seen[rows, pairs.field(0).to_numpy(zero_copy_only=False)] = pairs.field(1).to_numpy(zero_copy_only=False)
-            best = (seen @ shared.value).argmax(1).astype(np.int32)
+            pairs, lengths = after.flatten(), after.value_lengths().to_numpy(zero_copy_only=False)
+            before, n = (pairs.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            best, several = np.zeros(len(after), np.int32), lengths > 1
+            mixed = np.repeat(several, lengths)
+            best[~several] = alone[before[~mixed]]
+            seen = np.zeros((several.sum(), len(shared.value)))
+            seen[np.repeat(np.arange(len(seen)), lengths[several]), before[mixed]] = n[mixed]
+            best[several] = (seen @ shared.value).argmax(1)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(best), after], names=["word", "n", "class", "after"])
 
     rows = follows.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("after"))
@@ -282,22 +289,35 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         kinds = np.append(contexts, others)
         start = kinds[symbols.get(END, -1)]
 
-        def rows():
-            for batch in stream:
-                for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)), strict=True):
-                    words = text.lower().split()
-                    words.append(END)
-                    at = places(words, symbols.get)
-                    before = np.concatenate(([start], kinds[at[:-1]]))
-                    seen = at >= 0
-                    known = at[seen]
-                    # A line break can't occur in a word, so this row joins no word and no two documents share it.
-                    yield row, doc_id, b"\n%d" % row, None, len(at), len(known), float(base[known].sum()), float((likely[before[seen], classes[known]] + own[known]).sum())
-                    rare = np.flatnonzero(~seen).tolist()
-                    for (word, context), n in Counter((words[i], int(before[i])) for i in rare).items():
-                        yield row, doc_id, word, context, n, 0, 0.0, 0.0
-
-        return batches(rows(), PARTS, size=65_536)
+        def piece(batch, at, words, before, *figures):
+            values = [pa.array(x, t) for x, t in zip((words, before, *figures), PARTS.types[2:], strict=True)]
+            return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), *values], schema=PARTS)
+
+        def rare_words(batch, at, words, before):
+            none = np.zeros(len(words))
+            return piece(batch, np.concatenate(at), words, np.concatenate(before), none + 1, none, none, none)
+
+        for batch in stream:
+            at, rare, rare_before, sums = [], [], [], []
+            for i, text in enumerate(as_bytes(batch.column(2))):
+                words = text.lower().split()
+                words.append(END)
+                found = places(words, symbols.get)
+                before = np.concatenate(([start], kinds[found[:-1]]))
+                seen = found >= 0
+                known = found[seen]
+                sums.append((len(found), len(known), base[known].sum(), (likely[before[seen], classes[known]] + own[known]).sum()))
+                rare.extend(words[j] for j in np.flatnonzero(~seen).tolist())
+                rare_before.append(before[~seen])
+                at.append(np.full(len(rare_before[-1]), i))
+                if len(rare) > 65_536:
+                    yield rare_words(batch, at, rare, rare_before)
+                    at, rare, rare_before = [], [], []
+            if rare:
+                yield rare_words(batch, at, rare, rare_before)
+            if sums:
+                # A line break can't occur in a word, so these rows join no word and no two documents share one.
+                yield piece(batch, np.arange(len(sums)), [b"\n%d" % x for x in batch.column(0).to_pylist()], np.zeros(len(sums)), *np.array(sums).T)
 
     keyed, key = with_row_key(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     pieces = keyed.select(F.xxhash64(*key).alias("row"), "doc_id", "text").mapInArrow(parts, PARTS_DDL)
