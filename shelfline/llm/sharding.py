@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from shelfline.llm.common import documents, saved
 
 #: A row's place along a dimension: 15 bits of the dimension itself, then ties by a checksum of the
-#: text (keeping equal texts together) and by a hash of doc_id, so that any group can be cut.
-DIMENSION_BITS, TEXT_BITS, ID_BITS = 15, 24, 23
+#: text (keeping equal texts together), by a hash of doc_id and by one of the row's place in its file,
+#: the last 11 of ID_BITS, so that any group can be cut, copies of one row included.
+DIMENSION_BITS, TEXT_BITS, ID_BITS, PLACE_BITS = 15, 24, 23, 11
 TOP = 1 << (DIMENSION_BITS + TEXT_BITS + ID_BITS)
 MOST_SHARDS = 65_536
 
@@ -71,7 +72,9 @@ def kd_tree_shards(docs: DataFrame, target_bytes: int | None = None, shards: int
     dims = [F.col(f"d{i}") for i in range(len(names))] + [
         _scaled(F.log2("size"), 0, log2(most or 1)), _scaled(F.col("doc_id").cast("double"), low or 0, high or 0),
     ]
-    ties = F.coalesce(F.col("text_crc32"), F.lit(0)).bitwiseAND((1 << TEXT_BITS) - 1) * (1 << ID_BITS) + F.xxhash64("doc_id").bitwiseAND((1 << ID_BITS) - 1)
+    low_bits = lambda value, bits: value.bitwiseAND((1 << bits) - 1)
+    row = low_bits(F.xxhash64("doc_id"), ID_BITS - PLACE_BITS) * (1 << PLACE_BITS) + low_bits(F.xxhash64("_metadata.row_index"), PLACE_BITS)
+    ties = low_bits(F.coalesce(F.col("text_crc32"), F.lit(0)), TEXT_BITS) * (1 << ID_BITS) + row
     placed = narrow.select("doc_id", "size", "text_crc32", F.array(*dims).alias("dims"), ties.alias("ties"), F.lit(1).alias("node"))
     level = [Node(1, shards, total or 0)]
     leaves: list[int] = []

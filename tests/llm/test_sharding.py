@@ -32,6 +32,13 @@ def test_even_shards(spark, shards):
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
 
 
+@pytest.mark.parametrize("copied", ["7L", "cast(null as long)"])
+def test_copies_of_one_row_are_spread(spark, copied):
+    docs = spark.sql(f"select if(id < 4000, {copied}, id) doc_id, if(id < 4000, 'one row, many times', concat('text ', id)) text from range(8000)")
+    held = sizes(kd_tree_shards(docs, shards=8).collect())
+    assert len(held) == 8 and max(held.values()) < 1.1 * min(held.values())
+
+
 def test_target_bytes_and_odd_rows(spark):
     texts = odd_texts()
     docs = table(spark, texts).union(table(spark, {4: texts[4], 0: None})).union(spark.sql("select cast(null as long), 'no id', cast(null as string), cast(null as string), 5L"))
