@@ -7,6 +7,9 @@ are dropped, which leaves little of most corpora. The positions of the others ar
 windows compared whole: a window whose lines all occur earlier is a repeat. Each line of a match lies
 in a window from it on or in the one back from the match's last line, so repeated windows cover the
 match in full length, which is then deleted from the later text.
+
+A fingerprint or passage that very many texts share is dealt to several tasks. Repeats within one text are
+merged in order, so deleting them takes time in proportion to its length.
 """
 
 from __future__ import annotations
@@ -15,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import as_bytes, batches, saved
+from shelfline.llm.common import as_bytes, batches, let, saved
 
 WINDOWS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("run", pa.int64()), ("print", pa.int64()), ("selects", pa.int32())])
 WINDOWS_DDL = "row long, doc_id long, first int, last int, run long, print long, selects int"
@@ -53,8 +56,25 @@ def windows(text: bytes, min_words: int) -> Iterator[tuple[int, int, int, int, i
         chosen = at
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """The lines to delete: row (a hash of doc_id and text) and runs, an array of (first, last) line numbers from 0."""
+def _spread_join(rows: DataFrame, keys: DataFrame, key: str, size: int, place: Column) -> DataFrame:
+    """``rows`` joined to ``keys``, which has each key once and its number of rows as ``n``.
+
+    A key with more than ``size`` rows is dealt to several tasks by a hash of ``place``. There are at most
+    as many such keys as ``size`` fits into the rows, so their names can be sent to every task.
+    """
+    keys = saved(keys.withColumn("blocks", F.ceil(F.col("n") / size)), "line-keys")
+    common = F.broadcast(keys.where("blocks > 1").select(key, "blocks"))
+    dealt = rows.join(common, key, "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64(place), "blocks"), F.lit(0))).drop("blocks")
+    copies = keys.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.join(copies.drop("n", "blocks"), [key, "block"]).drop("block")
+
+
+def kept_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """What stays of each text with repeats: row (a hash of doc_id and text), spans, and rest.
+
+    ``spans`` are the kept lines before and between repeats, as first line (from 0) and count; the lines from
+    ``rest`` on are kept too.
+    """
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
@@ -67,12 +87,16 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     texts = docs.select(_row(docs), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = saved(texts.mapInArrow(cut, WINDOWS_DDL), "line-windows")
-    recurring = found.groupBy("print").agg(F.sum("selects").alias("n")).where("n > 1").select("print")
-    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row", "first", "last")
-    joined = found.join(recurring, "print", "left_semi").select("run", place.alias("place"))
-    earliest = joined.groupBy("run").agg(F.min("place").alias("origin"), F.count("*").alias("n")).where("n > 1").select("run", "origin")
-    later = joined.join(earliest, "run").where("place.row <> origin.row or place.first > origin.last")
-    return later.groupBy("place.row").agg(F.collect_list(F.struct("place.first", "place.last")).alias("runs"))
+    size = -(-found.count() // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) or 1
+    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row", "first", "last").alias("place")
+    recurring = found.groupBy("print").agg(F.sum("selects").alias("texts"), F.count("*").alias("n")).where("texts > 1").select("print", "n")
+    joined = _spread_join(found.select("print", "run", place), recurring, "print", size, F.col("place"))
+    earliest = joined.groupBy("run").agg(F.min("place").alias("origin"), F.count("*").alias("n")).where("n > 1")
+    later = _spread_join(joined.select("run", "place"), earliest, "run", size, F.col("place")).where("place.row <> origin.row or place.first > origin.last")
+    before = Window.partitionBy("row").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    runs = later.select("place.row", "place.first", "place.last").withColumn("done", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
+    span = F.when(F.col("first") > F.col("done"), F.struct(F.col("done").alias("first"), (F.col("first") - F.col("done")).alias("count")))
+    return runs.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"), (F.max("last") + 1).alias("rest"))
 
 
 def _row(docs: DataFrame):
@@ -87,13 +111,17 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     but repeats becomes empty. Null, empty and shorter texts stay as they are. Rows equal in doc_id
     and text count as one document.
     """
-    runs = repeated_runs(docs, min_words).select(F.col("row").alias("_row"), F.col("runs").alias("_runs"))
-    joined = docs.withColumn("_at", _row(docs)).join(runs, F.col("_at") == F.col("_row"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.exists("_runs", lambda run: i.between(run["first"], run["last"])))
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    spans = kept_spans(docs, min_words).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"), F.col("rest").alias("_rest"))
+    joined = docs.withColumn("_at", _row(docs)).join(spans, F.col("_at") == F.col("_row"), "left")
+
+    def kept(lines: Column) -> Column:
+        parts = F.transform("_spans", lambda span: F.slice(lines, span["first"] + 1, span["count"]))
+        return F.array_join(F.concat(F.flatten(parts), F.slice(lines, F.col("_rest") + 1, F.size(lines))), "\n")
+
+    text = F.when(F.col("_row").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), kept))
     out = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_runs").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        out = out.withColumn("n_chars", F.when(F.col("_row").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return out.select(*docs.columns)
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shelfline.llm.line_dedup import drop_repeated_lines
-from tests.llm.made import odd_texts, table
+from tests.llm.made import odd_texts, table, words
 
 
 def brute_force(texts, least):
@@ -62,3 +62,18 @@ def test_odd_rows(spark):
     assert drop_repeated_lines(table(spark, {})).count() == 0
     twice = drop_repeated_lines(table(spark, {4: texts[4]}).union(table(spark, {4: texts[4]}))).collect()
     assert [r.text for r in twice] == [texts[4]] * 2
+
+
+def test_passages_that_most_texts_share(spark):
+    rng = random.Random(7)
+    shared = [words(rng, 60), words(rng, 55)]
+    texts = {i: f"own{i} start\n{shared[i % 3 % 2]}\n\nown{i} end" for i in range(3000)}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {i: t if i < 2 else f"own{i} start\n\nown{i} end" for i, t in texts.items()}
+
+
+def test_very_many_repeats_in_one_text(spark):
+    lines = [f"line {i} of a long text" for i in range(60_000)]
+    texts = {1: "\n".join(lines), 2: "\n".join(x for i, line in enumerate(lines) for x in ([line, f"new {i}"] if i % 100 == 0 else [line]))}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {1: texts[1], 2: "\n".join(f"new {i}" if i else f"{lines[0]}\nnew 0" for i in range(0, 60_000, 100))}
