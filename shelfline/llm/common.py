@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import ctypes
 import os
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -65,6 +67,14 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def process_memory(name: str) -> dict:
+    """A dict that lasts as long as this process.
+
+    Tasks receive this library's modules and classes by value, so variables in them start anew in each task.
+    """
+    return vars(sys.modules.setdefault("shelfline process memory", ModuleType("shelfline process memory"))).setdefault(name, {})
+
+
 class Encoder:
     """Encodes texts with a ``tokenizers`` file into little-endian unsigned 32-bit ids.
 
@@ -75,7 +85,6 @@ class Encoder:
     """
 
     MEMORY = 160_000_000
-    _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -99,10 +108,11 @@ class Encoder:
 
     @classmethod
     def of(cls, path: str) -> Encoder:
-        """The encoder of this Python worker, kept from task to task."""
-        if path not in cls._open:
-            cls._open[path] = cls(path)
-        return cls._open[path]
+        """The encoder of this Python worker, kept from task to task with the words it has learned."""
+        opened = process_memory("encoders")
+        if path not in opened:
+            opened[path] = cls(path)
+        return opened[path]
 
     def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
         from array import array
