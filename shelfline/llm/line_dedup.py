@@ -56,17 +56,18 @@ def windows(text: bytes, min_words: int) -> Iterator[tuple[int, int, int, int, i
         chosen = at
 
 
-def _spread_join(rows: DataFrame, keys: DataFrame, key: str, size: int, place: Column) -> DataFrame:
+def _spread_join(rows: DataFrame, keys: DataFrame, key: str, size: int) -> DataFrame:
     """``rows`` joined to ``keys``, which has each key once and its number of rows as ``n``.
 
-    A key with more than ``size`` rows is dealt to several tasks by a hash of ``place``. There are at most
-    as many such keys as ``size`` fits into the rows, so their names can be sent to every task.
+    A key with more than ``size`` rows is dealt to several tasks by a hash of the text and line. There are at most
+    as many such keys as ``size`` fits into the rows, so their names can be sent to every task. The rows are
+    shuffled at every size, so the cost grows in proportion.
     """
     keys = saved(keys.withColumn("blocks", F.ceil(F.col("n") / size)), "line-keys")
     common = F.broadcast(keys.where("blocks > 1").select(key, "blocks"))
-    dealt = rows.join(common, key, "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64(place), "blocks"), F.lit(0))).drop("blocks")
+    dealt = rows.join(common, key, "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("row", "first"), "blocks"), F.lit(0))).drop("blocks")
     copies = keys.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return dealt.join(copies.drop("n", "blocks"), [key, "block"]).drop("block")
+    return dealt.join(copies.drop("n", "blocks").hint("merge"), [key, "block"]).drop("block")
 
 
 def kept_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -88,13 +89,13 @@ def kept_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     texts = docs.select(_row(docs), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = saved(texts.mapInArrow(cut, WINDOWS_DDL), "line-windows")
     size = -(-found.count() // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) or 1
-    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row", "first", "last").alias("place")
+    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row", "first", "last")
     recurring = found.groupBy("print").agg(F.sum("selects").alias("texts"), F.count("*").alias("n")).where("texts > 1").select("print", "n")
-    joined = _spread_join(found.select("print", "run", place), recurring, "print", size, F.col("place"))
-    earliest = joined.groupBy("run").agg(F.min("place").alias("origin"), F.count("*").alias("n")).where("n > 1")
-    later = _spread_join(joined.select("run", "place"), earliest, "run", size, F.col("place")).where("place.row <> origin.row or place.first > origin.last")
+    joined = _spread_join(found.drop("selects"), recurring, "print", size)
+    earliest = joined.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    later = _spread_join(joined.select("run", "row", "first", "last"), earliest, "run", size).where("row <> origin.row or first > origin.last")
     before = Window.partitionBy("row").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    runs = later.select("place.row", "place.first", "place.last").withColumn("done", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
+    runs = later.select("row", "first", "last").withColumn("done", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
     span = F.when(F.col("first") > F.col("done"), F.struct(F.col("done").alias("first"), (F.col("first") - F.col("done")).alias("count")))
     return runs.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"), (F.max("last") + 1).alias("rest"))
 
