@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shelfline.plans.price_records import parse_price_records
+from shelfline.session import rocksdb_state
 from shelfline.streaming.tables import KeyedTable
 
 SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, records bigint, total_price double"
@@ -69,7 +70,8 @@ def sessions_stream(stream: DataFrame, target_path: str, checkpoint: str, gap_mi
     writer = (named.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: target.upsert(batch.sparkSession, batch_id, batch)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with rocksdb_state(stream.sparkSession):
+        return writer.start()
 
 
 def read_sessions(spark: SparkSession, target_path: str) -> DataFrame:
