@@ -85,3 +85,28 @@ def test_product_files_keep_lineage(spark, scratch):
     _write(f"{scratch}/land/products-20260102-00000.csv", "2, b, 1, 6\n")
     got = sorted((r["product_id"], os.path.basename(r["source"])) for r in load_product_files(spark, f"{scratch}/land").collect())
     assert got == [(1, "products-20260101-00000.csv"), (2, "products-20260102-00000.csv")]
+
+
+def test_one_sorted_file_is_not_sorted_by_one_task(spark, scratch, monkeypatch):
+    from shelfline.sources import sinks
+
+    sorted_in, once = [], sinks.written_once
+
+    def watched(df, name):
+        stored = once(df, name)
+        sorted_in.append((name, len(stored.inputFiles())))
+        return stored
+
+    monkeypatch.setattr(sinks, "written_once", watched)
+    lines = spark.range(0, 200_000, 1, 4).selectExpr("concat('line ', id) AS line", "(id * 7919) % 200000 AS place")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sinks.write_lines(lines, f"{scratch}/out", "header", single_file=True, order=["place"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert dict(sorted_in)["sorted-lines"] > 1
+    (part,) = glob.glob(f"{scratch}/out/part-*")
+    with open(part) as fh:
+        got = fh.read().splitlines()
+    assert got == ["header", *[r.line for r in lines.orderBy("place").collect()]]
