@@ -96,13 +96,13 @@ class Encoder:
         probe = ["The", "cat's", "x,", "é9"]
         self.by_word = self._ids(["The cat's\n\tx,  é9 "])[0] == b"".join(self._ids(probe))
         self.by_part = self._ids(["The.", "X9's,"]) == [b"".join(self._ids(["the", "."])), b"".join(self._ids(["x9's", ","]))]
-        # ASCII words in lower case have nothing to normalize, unless a probe of all characters says so.
+        # ASCII words and Latin-1 letters in lower case have nothing to normalize, unless a probe of all characters says so.
         self.plain = self.tokenizer
         if self.by_part:
             self.plain = Tokenizer.from_file(path)
             self.plain.normalizer = None
-            ascii = [f"{x}{chr(i)}{y}".lower() for i in range(33, 127) for x, y in (("", ""), ("a", "b"), ("", "9"))]
-            if self._ids(ascii) != self._ids(ascii, self.plain):
+            probe = [f"{x}{chr(i)}{y}".lower() for i in (*range(33, 127), *range(0xC0, 0x100)) for x, y in (("", ""), ("a", "b"), ("", "9"))]
+            if self._ids(probe) != self._ids(probe, self.plain):
                 self.plain = self.tokenizer
         self.marks = dict(zip(b".,;:!?", self._ids(list(".,;:!?")), strict=True))
 
@@ -121,29 +121,34 @@ class Encoder:
 
     def encode_all(self, texts: list[bytes], at_once: int = 200) -> Iterator[bytes]:
         for at in range(0, len(texts), at_once):
-            self.learn(texts[at : at + at_once])
-            yield from map(self.encode, texts[at : at + at_once])
+            some = texts[at : at + at_once]
+            yield from self._encode_words(list(map(self._split, some))) if self.by_word else map(self.encode, some)
+
+    def _encode_words(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        """The ids of texts that are cut into words. Each word is looked up once; those not known yet are encoded together."""
+        found = [list(map(self.words.get, words)) for words in texts]
+        gaps = []
+        for ids in found:
+            at, places = -1, []
+            for _ in range(ids.count(None)):
+                places.append(at := ids.index(None, at + 1))
+            gaps.append(places)
+        self._learn_all({words[at] for words, places in zip(texts, gaps, strict=True) for at in places})
+        for words, ids, places in zip(texts, found, gaps, strict=True):
+            for at in places:
+                ids[at] = self.words[words[at]]
+            yield b"".join(ids)
 
     def encode(self, text: bytes) -> bytes:
-        if not self.by_word:
-            return self._ids([text.decode()])[0]
-        parts = self._split(text)
-        try:
-            return b"".join(map(self.words.__getitem__, parts))
-        except KeyError:
-            self.learn([text])
-            return b"".join(map(self.words.__getitem__, parts))
-
-    def learn(self, texts: list[bytes]) -> None:
-        """Encode the words of ``texts`` that aren't known yet; cheaper for many texts than for one."""
-        if not self.by_word:
-            return
-        parts = set().union(*map(self._split, texts))
+        return next(self._encode_words([self._split(text)])) if self.by_word else self._ids([text.decode()])[0]
+
+    def _learn_all(self, new: set[bytes]) -> None:
+        """Encode words that aren't known yet; cheaper for many than for one."""
         if self.held > self.MEMORY:
             self.words, self.held = {}, 0
-        new = list(parts.difference(self.words))
-        for at in range(0, len(new), 10_000):
-            self._learn(new[at : at + 10_000])
+        words = list(new)
+        for at in range(0, len(words), 10_000):
+            self._learn(words[at : at + 10_000])
 
     def _split(self, text: bytes) -> list[bytes]:
         """The words, in lower case where that gives the same ids; special tokens do mind case."""
@@ -154,10 +159,11 @@ class Encoder:
         marks = self.marks if self.by_part else {}
         cores = [x[:-1] if x[-1] in marks and x[-2:-1].isalpha() else x for x in new]
         some = set(cores).difference(self.words)
-        plain = [x for x in some if x.isascii() and x.islower()]
-        other = list(some.difference(plain))
-        self.words.update(zip(plain, self._ids([x.decode() for x in plain], self.plain), strict=True))
-        self.words.update(zip(other, self._ids([x.decode() for x in other]), strict=True))
+        texts = {x: x.decode() for x in some}
+        plain = {x: t for x, t in texts.items() if t.islower() and (x.isascii() or t.isalpha() and max(t) <= "\xff")}
+        other = {x: t for x, t in texts.items() if x not in plain}
+        self.words.update(zip(plain, self._ids(list(plain.values()), self.plain), strict=True))
+        self.words.update(zip(other, self._ids(list(other.values())), strict=True))
         marked = {x: self.words[core] + marks[x[-1]] for x, core in zip(new, cores, strict=True) if x is not core}
         self.words.update(marked)
         self.held += 200 * (len(some) + len(marked)) + sum(map(len, some)) + sum(map(len, marked))
